@@ -16,7 +16,7 @@ def written_date(time: Column) -> Column:
     NULL for a NULL time or one that does not begin with a real date.
     """
     head = F.substring(time, 1, 10)
-    return F.when(time.rlike(_DATE_PREFIX), F.try_to_date(head, F.lit("yyyy-MM-dd")))
+    return F.when(time.rlike(_DATE_PREFIX), F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def starts_with_day(time: Column, day: str) -> Column:

@@ -46,7 +46,7 @@ class Warehouse:
                  for col in LAYOUTS.get(name, {}) if col not in schema.names]
         return StructType(list(schema.fields) + extra)
 
-    def _read_stored(self, name: str) -> DataFrame | None:
+    def _read_stored(self, name: str, layout: bool = False) -> DataFrame | None:
         path = self.path(name)
         try:
             df = (self.spark.read.schema(self._stored_schema(name))
@@ -55,7 +55,7 @@ class Warehouse:
             if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
                 return None
             raise
-        return df.select(*TABLES[name].names)
+        return df if layout else df.select(*TABLES[name].names)
 
     def has(self, name: str) -> bool:
         """True when the table has been written under this warehouse's root."""
@@ -104,6 +104,29 @@ class Warehouse:
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self._partitions(name)).parquet(self.path(name)))
 
+    def replace_rows(self, name: str, rows: DataFrame, keys: list[str]) -> None:
+        """Delete the rows whose key occurs in ``rows``, then insert ``rows``.
+
+        Only partitions that receive new rows are rewritten; the old rows of
+        those partitions are found through a semi-join on the partition
+        columns, which lets Spark prune every other partition at the scan.
+        Key columns compare NULL-safely.  Running it twice with the same
+        ``rows`` leaves the table as after the first run.
+        """
+        parts = self._partitions(name)
+        if not parts:
+            raise ValueError(f"table {name} is not partitioned")
+        self._import_seed(name)
+        stored = self._read_stored(name, layout=True)
+        fresh = self._laid_out(name, rows)
+        touched = fresh.select(*parts).distinct()
+        replaced = fresh.select(*keys).distinct()
+        old = stored.join(touched, parts, "left_semi")
+        kept = old.join(replaced, [old[k].eqNullSafe(replaced[k]) for k in keys], "left_anti")
+        (kept.unionByName(fresh).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*parts).parquet(self.path(name)))
+
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace a whole table; safe when ``df`` reads the table itself."""
         from viewhouse.session import shared_dir
