@@ -151,7 +151,7 @@ def fact_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
 LATEST_ATTEMPT_PER_REQUEST_SQL = """
 SELECT project, article, access, start_day, end_day,
        arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id,
-       arg_max(http_status, (fetched_at, fetch_id)) AS http_status,
+       arg_max_null(http_status, (fetched_at, fetch_id)) AS http_status,
        count(*) AS attempts,
        count(*) FILTER (WHERE http_status IS NULL OR http_status <> 200) AS failed_attempts,
        min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
@@ -273,7 +273,7 @@ GROUP BY d.day
 
 FAILED_WINDOWS_SQL = """
 SELECT stage, project_name, page_name, window_start,
-       arg_max(window_end, (finished_at, run_id)) AS window_end,
+       arg_max_null(window_end, (finished_at, run_id)) AS window_end,
        count(*) AS attempts, count(*) FILTER (WHERE state = 'failed') AS failures,
        arg_max(finished_at, (finished_at, run_id)) AS last_failed_at
 FROM load_log GROUP BY 1, 2, 3, 4
@@ -308,7 +308,7 @@ LAKE_FACT_RECONCILIATION_SQL = f"""
 WITH {NAMED_PAGES_CTE.strip()},
 lake AS (
     SELECT n.page_id, CAST(r.timestamp AS DATE) AS day, count(*) AS lake_rows,
-           arg_max(r.all_access_views, r.window_start) AS lake_total
+           arg_max_null(r.all_access_views, r.window_start) AS lake_total
     FROM raw_views r JOIN named n ON n.project_name = r.project AND n.page_name = r.page
     GROUP BY 1, 2
 ),

@@ -61,14 +61,24 @@ class Warehouse:
         """True when the table has been written under this warehouse's root."""
         return self._read_stored(name) is not None
 
+    def _read_seed(self, name: str) -> DataFrame | None:
+        if self.seed is None:
+            return None
+        try:
+            return read_table(self.spark, self.seed, name)
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
+                return None
+            raise
+
     def read(self, name: str) -> DataFrame:
         """The current contents of ``name`` (stored copy, else the seed table)."""
         df = self._read_stored(name)
-        if df is not None:
-            return df
-        if self.seed is not None:
-            return read_table(self.spark, self.seed, name)
-        return self.spark.createDataFrame([], TABLES[name])
+        if df is None:
+            df = self._read_seed(name)
+        if df is None:
+            df = self.spark.createDataFrame([], TABLES[name])
+        return df
 
     # -- writing -----------------------------------------------------------
     def _laid_out(self, name: str, df: DataFrame) -> DataFrame:
@@ -85,7 +95,9 @@ class Warehouse:
     def _import_seed(self, name: str) -> None:
         if self.seed is None or self.has(name):
             return
-        seed_rows = read_table(self.spark, self.seed, name)
+        seed_rows = self._read_seed(name)
+        if seed_rows is None:
+            return
         (self._laid_out(name, seed_rows).write.mode("overwrite")
          .partitionBy(*self._partitions(name)).parquet(self.path(name)))
 
