@@ -69,6 +69,16 @@ FETCHED_DOCUMENTS = _schema(("project", StringType()), ("article", StringType())
                             ("http_status", IntegerType()), ("body", StringType()),
                             ("fetched_at", TimestampType()))
 
+LATEST_FETCHES = _schema(("project", StringType()), ("article", StringType()),
+                         ("start_day", StringType()), ("end_day", StringType()),
+                         ("access", StringType()), ("fetched_at", TimestampType()),
+                         ("fetch_id", LongType()), ("http_status", IntegerType()),
+                         ("body", StringType()))
+
+REQUEST_VERDICTS = _schema(("project", StringType()), ("article", StringType()),
+                           ("start_day", StringType()), ("end_day", StringType()),
+                           ("reason", StringType()))
+
 TABLES: dict[str, StructType] = {
     "wiki_projects": WIKI_PROJECTS,
     "wiki_pages": WIKI_PAGES,
@@ -82,6 +92,8 @@ TABLES: dict[str, StructType] = {
     "quake_day_avgs": QUAKE_DAY_AVGS,
     "ingest_quarantine": QUARANTINE,
     "rejected_names": REJECTED_NAMES,
+    "latest_fetches": LATEST_FETCHES,
+    "request_verdicts": REQUEST_VERDICTS,
 }
 
 # How each warehouse table is laid out on disk: partition columns and the
@@ -96,5 +108,6 @@ LAYOUTS: dict[str, dict[str, str]] = {
     "quake_day_counts": {"mart_month": "trunc(date, 'MM')"},
     "quake_day_avgs": {"mart_month": "trunc(date, 'MM')"},
     "raw_views": {"project": "project", "window_start": "window_start"},
+    "latest_fetches": {"start_day": "start_day"},
 }
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,15 +49,23 @@ def build_session(master: str = "local[*]", app_name: str = "viewhouse",
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Reliable checkpoints and scratch warehouses live there, so that a lost
-    executor never takes intermediate results with it.
+    executor never takes intermediate results with it.  Only a local session
+    (one machine, so any folder is shared) gets a new temporary folder when
+    none is set; a cluster session without one is an error.
     """
     directory = spark.sparkContext.getCheckpointDir()
     if not directory:
         directory = spark.conf.get("spark.checkpoint.dir", None)
+        if not directory and required and _is_local(spark):
+            directory = tempfile.mkdtemp(prefix="viewhouse-checkpoints-")
         if directory:
             spark.sparkContext.setCheckpointDir(directory)
             directory = spark.sparkContext.getCheckpointDir()

@@ -116,28 +116,52 @@ class Warehouse:
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self._partitions(name)).parquet(self.path(name)))
 
-    def replace_rows(self, name: str, rows: DataFrame, keys: list[str]) -> None:
-        """Delete the rows whose key occurs in ``rows``, then insert ``rows``.
+    def replace_rows(self, name: str, rows: DataFrame, keys: list[str],
+                     deleted: DataFrame | None = None) -> None:
+        """Delete the rows whose key occurs in ``rows`` (or ``deleted``), then insert ``rows``.
 
         Only partitions that receive new rows are rewritten; the old rows of
         those partitions are found through a semi-join on the partition
         columns, which lets Spark prune every other partition at the scan.
         Key columns compare NULL-safely.  Running it twice with the same
-        ``rows`` leaves the table as after the first run.
+        ``rows`` leaves the table as after the first run.  A partition left
+        with no rows at all keeps its old files (Spark rewrites only
+        partitions it writes to), so readers that must not see deleted keys
+        filter through their own index of live keys.
         """
         parts = self._partitions(name)
         if not parts:
-            raise ValueError(f"table {name} is not partitioned")
+            return self._replace_unpartitioned(name, rows, keys, deleted)
         self._import_seed(name)
         stored = self._read_stored(name, layout=True)
+        if stored is None:
+            self.append(name, rows)
+            return None
         fresh = self._laid_out(name, rows)
-        touched = fresh.select(*parts).distinct()
-        replaced = fresh.select(*keys).distinct()
+        replaced = fresh.select(*keys)
+        if deleted is not None:
+            replaced = replaced.unionByName(deleted.select(*keys))
+        replaced = replaced.distinct()
+        touched = fresh.select(*parts)
+        if deleted is not None and all(p in deleted.columns for p in parts):
+            touched = touched.unionByName(deleted.select(*parts))
+        touched = touched.distinct()
         old = stored.join(touched, parts, "left_semi")
         kept = old.join(replaced, [old[k].eqNullSafe(replaced[k]) for k in keys], "left_anti")
         (kept.unionByName(fresh).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.path(name)))
+        return None
+
+    def _replace_unpartitioned(self, name: str, rows: DataFrame, keys: list[str],
+                               deleted: DataFrame | None) -> None:
+        current = self.read(name)
+        replaced = rows.select(*keys)
+        if deleted is not None:
+            replaced = replaced.unionByName(deleted.select(*keys))
+        replaced = replaced.distinct()
+        kept = current.join(replaced, [current[k].eqNullSafe(replaced[k]) for k in keys], "left_anti")
+        self.overwrite(name, kept.unionByName(rows.select(*current.columns)))
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace a whole table; safe when ``df`` reads the table itself."""
