@@ -61,7 +61,7 @@ def catch_up_all_intervals(spark: SparkSession, root: str, warehouse: Warehouse
     pending = intervals.pending_ingest(wh.read("watchlist"), wh.read("load_log"), until)
     wanted = _window_requests(pending)
     responses = wh.read("api_responses").join(wanted, fetches.REQUEST, "left_semi")
-    rows, verdicts = fetches.ingest_rows(responses)
+    rows, verdicts = fetches.ingest_rows(responses, stable=True)
     verdicts = verdicts.checkpoint(eager=True)
     rows = rows.checkpoint(eager=True)
     wh.replace_rows("raw_views", rows, ["project", "page", "window_start"])

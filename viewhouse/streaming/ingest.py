@@ -39,7 +39,7 @@ def stream_ingest(spark: SparkSession, fetch_folder: str, warehouse: Warehouse,
         known = warehouse.read("latest_fetches").join(touched, fetches.REQUEST, "left_semi")
         latest = merge_latest(known, batch).checkpoint(eager=True)
         warehouse.replace_rows("latest_fetches", latest, fetches.REQUEST + ["access"])
-        rows, verdicts = fetches.wide_rows(latest)
+        rows, verdicts = fetches.wide_rows(None, fetches.judged_documents(latest).checkpoint(eager=True))
         verdicts = verdicts.checkpoint(eager=True)
         rows = rows.checkpoint(eager=True)
         gone = verdicts.select(F.col("project"), F.col("article").alias("page"),
