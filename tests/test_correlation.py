@@ -84,3 +84,18 @@ def test_subperiod_ranks_put_nulls_last(spark):
     views, _, _ = _tables(spark, _days([5, None, 5, 1]), [])
     ranks = correlation.subperiod_ranks(views, "day", "month").orderBy("subperiod").collect()
     assert [r["rank"] for r in ranks] == [2, 4, 2, 1]
+
+
+def test_distributed_rank_equals_window_rank(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from viewhouse.operators.ranking import competition_rank
+
+    rows = [("g1" if i % 5 else "g2", None if i % 11 == 0 else (i * 7) % 13) for i in range(400)]
+    rows += [(None, 3), (None, 3), (None, None)]
+    df = spark.createDataFrame(rows, "grp string, total long")
+    got = competition_rank(df, ["grp"], "total", descending=True, partitions=7)
+    want = df.withColumn("rank", F.rank().over(
+        Window.partitionBy("grp").orderBy(F.col("total").desc_nulls_last())).cast("long"))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)

@@ -7,11 +7,12 @@ that keeps SQL ``rank()`` ties: tied sums share the lowest rank).
 
 Pairing is done without building the pairs.  Every page-1 row of a date pairs
 with every page-2 row of that date, so a side's sum over the pairs equals its
-own daily sum times the other side's daily row count.  Page 1 is therefore
-reduced to one row per date (sum, row count) - at most one row per calendar
-day in the range, a bound known before the job runs - and broadcast to the
-rows of the other side.  The same plan serves one pair or one anchor against
-every page at once, and repeated rows multiply exactly as a row join would.
+own daily sum times the other side's daily row count; repeated rows multiply
+exactly as a row join would.  For one pair, a single scan and one
+aggregation by date give both sides at once.  For one anchor against every
+page, the anchor is reduced to one row per date (sum, row count) - at most
+one row per calendar day of its history, a bound known before the job runs -
+and broadcast to the rows of all other pages.
 """
 
 from __future__ import annotations
@@ -100,6 +101,39 @@ def _days_bound(start: dt.date | None, end: dt.date | None) -> int | None:
     return max((end - start).days + 1, 0)
 
 
+def _resolve(wiki_pages: DataFrame, wiki_projects: DataFrame, project_name: str,
+             page_name: str) -> list[int]:
+    """Page ids of one exact name pair: a lookup of at most a few dimension rows."""
+    return [row["page_id"] for row in
+            page_ids_named(wiki_pages, wiki_projects, project_name, page_name).collect()]
+
+
+def pair_totals(page_views: DataFrame, ids_1: list[int], ids_2: list[int],
+                start: dt.date | None, end: dt.date | None,
+                subperiod: str, period: str) -> DataFrame:
+    """Sums of both pages per (period, subperiod) over their date-paired rows.
+
+    One scan reads the rows of both pages (``page_id IN (...)`` is pushed to
+    Parquet, which skips row groups of other pages) and one aggregation by
+    date yields each side's daily sum and row count.  A side's sum over the
+    pairs of a date is its daily sum times the other side's row count, so no
+    join is needed; dates missing from either side have no pairs.
+    """
+    wanted = list(dict.fromkeys(ids_1 + ids_2))
+    facts = _in_range(page_views.select("page_id", "view_date", "all_access_views")
+                      .where(F.col("page_id").isin(wanted)), start, end)
+    in_1, in_2 = F.col("page_id").isin(ids_1), F.col("page_id").isin(ids_2)
+    value = F.col("all_access_views").cast("long")
+    daily = facts.groupBy("view_date").agg(
+        F.sum(F.when(in_1, value)).alias("a_day"), F.count_if(in_1).alias("a_rows"),
+        F.sum(F.when(in_2, value)).alias("b_day"), F.count_if(in_2).alias("b_rows"))
+    paired = daily.where((F.col("a_rows") > 0) & (F.col("b_rows") > 0))
+    return paired.groupBy(period_start(period, "view_date").alias("period"),
+                          period_start(subperiod, "view_date").alias("subperiod")).agg(
+        F.sum(F.col("a_day") * F.col("b_rows")).alias("a"),
+        F.sum(F.col("b_day") * F.col("a_rows")).alias("b"))
+
+
 def rank_correlation_report(page_views: DataFrame, wiki_pages: DataFrame,
                             wiki_projects: DataFrame,
                             project_1: str, page_1: str, project_2: str, page_2: str,
@@ -114,14 +148,9 @@ def rank_correlation_report(page_views: DataFrame, wiki_pages: DataFrame,
     """
     subperiod, period = check_unit(subperiod), check_unit(period)
     start, end = to_date_value(start), to_date_value(end)
-    facts = _in_range(page_views.select("page_id", "view_date", "all_access_views"), start, end)
-    side_1 = facts.join(page_ids_named(wiki_pages, wiki_projects, project_1, page_1),
-                        "page_id", "left_semi")
-    side_2 = facts.join(page_ids_named(wiki_pages, wiki_projects, project_2, page_2),
-                        "page_id", "left_semi")
-    totals = paired_totals(side_1.select("view_date", "all_access_views"),
-                           side_2.select("view_date", "all_access_views"),
-                           [], subperiod, period, _days_bound(start, end))
+    totals = pair_totals(page_views, _resolve(wiki_pages, wiki_projects, project_1, page_1),
+                         _resolve(wiki_pages, wiki_projects, project_2, page_2),
+                         start, end, subperiod, period)
     report = rank_pearson(totals, [])
     return (report.select(utc_midnight("period").alias("period"), "spearman_correlation")
             .orderBy("period"))
@@ -138,14 +167,9 @@ def pearson_by_period(page_views: DataFrame, wiki_pages: DataFrame, wiki_project
     """
     subperiod, period = check_unit(subperiod), check_unit(period)
     start, end = to_date_value(start), to_date_value(end)
-    facts = _in_range(page_views.select("page_id", "view_date", "all_access_views"), start, end)
-    side_1 = facts.join(page_ids_named(wiki_pages, wiki_projects, project_1, page_1),
-                        "page_id", "left_semi")
-    side_2 = facts.join(page_ids_named(wiki_pages, wiki_projects, project_2, page_2),
-                        "page_id", "left_semi")
-    totals = paired_totals(side_1.select("view_date", "all_access_views"),
-                           side_2.select("view_date", "all_access_views"),
-                           [], subperiod, period, _days_bound(start, end))
+    totals = pair_totals(page_views, _resolve(wiki_pages, wiki_projects, project_1, page_1),
+                         _resolve(wiki_pages, wiki_projects, project_2, page_2),
+                         start, end, subperiod, period)
     both = F.col("a").isNotNull() & F.col("b").isNotNull()
     report = totals.groupBy("period").agg(
         pearson(F.when(both, F.col("a")), F.when(both, F.col("b"))).alias("pearson_correlation"))

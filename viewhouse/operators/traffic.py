@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewhouse.functions.calendar import to_date_value
+from viewhouse.operators.ranking import competition_rank
 
 
 def facts_with_names(page_views: DataFrame, wiki_pages: DataFrame,
@@ -55,12 +56,13 @@ def rank_pages_by_month(page_views: DataFrame, wiki_pages: DataFrame,
     """Pages of each project ranked by monthly total views, busiest first.
 
     Competition ranking: equal totals share the lowest rank, NULL totals last.
+    A project may hold a large share of all pages, so the ranking is spread
+    over range partitions instead of one window task per project and month.
     """
     facts = facts_with_names(page_views, wiki_pages, wiki_projects)
     totals = facts.groupBy("project_name", F.trunc("view_date", "MM").alias("month"), "page_id").agg(
         F.sum("all_access_views").alias("total"))
-    order = Window.partitionBy("project_name", "month").orderBy(F.col("total").desc_nulls_last())
-    return totals.withColumn("rank", F.rank().over(order).cast("long"))
+    return competition_rank(totals, ["project_name", "month"], "total", descending=True)
 
 
 def channel_gaps(page_views: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from viewhouse.operators import marts
 from viewhouse.plans.common import prepare, warehouse_for
 from viewhouse.sources.tables import read_table
 from viewhouse.sources.warehouse import Warehouse
+from viewhouse.session import materialize
 
 REFRESH_FIRST = dt.date(2025, 12, 1)
 REFRESH_LAST = dt.date(2025, 12, 31)
@@ -71,7 +72,7 @@ def refresh_marts_for_late_events(spark: SparkSession, root: str, cutoff=LATE_CU
     events = wh.read("quake_events")
     affected = marts.late_event_days(events, cutoff)
     rows = marts.dated(events).join(affected, "date", "left_semi").drop("date")
-    stats = marts.day_stats(rows).checkpoint(eager=True)
+    stats = marts.day_stats(rows).transform(materialize)
     wh.replace_rows("quake_day_counts", stats.select("date", "count"), ["date"])
     wh.replace_rows("quake_day_avgs", stats.select("date", "avg"), ["date"])
     return stats

@@ -18,6 +18,7 @@ from viewhouse.plans.common import prepare, warehouse_for
 from viewhouse.plans.loads import COUNTS, ensure_pages, lake_ids, record_runs
 from viewhouse.sources import http
 from viewhouse.sources.warehouse import Warehouse
+from viewhouse.session import materialize
 
 CATCH_UP_UNTIL = dt.date(2026, 1, 5)
 FETCH_UNTIL = dt.date(2026, 1, 1)
@@ -35,7 +36,7 @@ def fetch_tracked_documents(spark: SparkSession, root: str, base_url: str,
     keys = intervals.request_keys(wh.read("watchlist"), until).select(
         F.col("project_name").alias("project"), F.col("page_name").alias("article"),
         "access", "start_day", "end_day", "url")
-    fetched = http.fetch_documents(keys, base_url, concurrency, timeout).checkpoint(eager=True)
+    fetched = http.fetch_documents(keys, base_url, concurrency, timeout).transform(materialize)
     wh.append("fetched_documents", fetched)
     return fetched
 
@@ -62,18 +63,18 @@ def catch_up_all_intervals(spark: SparkSession, root: str, warehouse: Warehouse
     wanted = _window_requests(pending)
     responses = wh.read("api_responses").join(wanted, fetches.REQUEST, "left_semi")
     rows, verdicts = fetches.ingest_rows(responses, stable=True)
-    verdicts = verdicts.checkpoint(eager=True)
-    rows = rows.checkpoint(eager=True)
+    verdicts = verdicts.transform(materialize)
+    rows = rows.transform(materialize)
     wh.replace_rows("raw_views", rows, ["project", "page", "window_start"])
     wh.append("ingest_quarantine", verdicts.where(F.col("reason").isNotNull())
               .withColumn("quarantined_at", F.current_timestamp()))
     ingested = verdicts.where(F.col("reason").isNull()).select(
         F.col("project").alias("project_name"), F.col("article").alias("page_name"),
         F.to_date(F.col("start_day"), "yyyyMMdd").alias("window_start"),
-        F.to_date(F.col("end_day"), "yyyyMMdd").alias("window_end")).checkpoint(eager=True)
+        F.to_date(F.col("end_day"), "yyyyMMdd").alias("window_end")).transform(materialize)
     record_runs(wh, ingested, "ingest")
 
-    ready = intervals.ready_to_load(wh.read("load_log")).checkpoint(eager=True)
+    ready = intervals.ready_to_load(wh.read("load_log")).transform(materialize)
     lake = wh.read("raw_views").join(
         ready.select(F.col("project_name").alias("project"), F.col("page_name").alias("page"),
                      "window_start"), ["project", "page", "window_start"], "left_semi")
@@ -84,7 +85,7 @@ def catch_up_all_intervals(spark: SparkSession, root: str, warehouse: Warehouse
     latest = (keyed.groupBy("page_id", "view_date")
               .agg(F.max(F.struct("window_start", *COUNTS)).alias("row"))
               .select("view_date", "page_id", *[F.col(f"row.{c}").alias(c) for c in COUNTS])
-              .checkpoint(eager=True))
+              .transform(materialize))
     wh.replace_rows("page_views", latest, ["page_id", "view_date"])
     record_runs(wh, ready, "load")
 

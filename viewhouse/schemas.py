@@ -99,16 +99,25 @@ TABLES: dict[str, StructType] = {
 
 # How each warehouse table is laid out on disk: partition columns and the
 # expression (SQL text over the table's own columns) that derives each one.
-# Facts and marts are partitioned by month so that a refresh rewrites only
-# the months it touches.  The lake is partitioned by project and window, not
-# by page: one folder per page would mean millions of tiny files and folder
-# names longer than file systems allow for long non-Latin titles, so a page is
-# replaced inside its project-window partition instead.
+# Facts, marts and the lake are partitioned by month, so a refresh or a
+# monthly load rewrites only the months it touches.  The lake is not
+# partitioned by page: one folder per page would mean millions of tiny files
+# and folder names longer than file systems allow for long non-Latin titles.
+# Instead rows are sorted by project and page inside each month, so a page
+# lookup skips row groups by their statistics.
 LAYOUTS: dict[str, dict[str, str]] = {
     "page_views": {"view_month": "trunc(view_date, 'MM')"},
     "quake_day_counts": {"mart_month": "trunc(date, 'MM')"},
     "quake_day_avgs": {"mart_month": "trunc(date, 'MM')"},
-    "raw_views": {"project": "project", "window_start": "window_start"},
+    "raw_views": {"window_start": "window_start"},
     "latest_fetches": {"start_day": "start_day"},
 }
 
+# Sort order of rows inside each partition of a warehouse table.
+SORTS: dict[str, list[str]] = {
+    "page_views": ["page_id", "view_date"],
+    "raw_views": ["project", "page", "timestamp"],
+    "quake_day_counts": ["date"],
+    "quake_day_avgs": ["date"],
+}
+

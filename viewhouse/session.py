@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: instants are UTC, ANSI arithmetic raises on
 # overflow, and adaptive execution re-plans joins and skewed partitions from
@@ -78,3 +78,17 @@ def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
 def scratch_path(spark: SparkSession, prefix: str) -> str:
     """A new, unique folder name under the shared folder (not created here)."""
     return f"{shared_dir(spark).rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute ``df`` once into Parquet under the shared folder and read it back.
+
+    This cuts lineage like a reliable checkpoint - later steps and retried
+    tasks read the written files, never recompute the plan - but computes
+    the plan only once, where an eager checkpoint runs it a second time to
+    write its files.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

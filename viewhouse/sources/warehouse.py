@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 from pyspark.errors import AnalysisException
 
-from viewhouse.schemas import LAYOUTS, TABLES
+from viewhouse.schemas import LAYOUTS, SORTS, TABLES
 from viewhouse.sources.tables import read_table
 
 
@@ -89,6 +89,15 @@ class Warehouse:
                 df = df.withColumn(col, F.expr(expr))
         return df
 
+    def _sorted(self, name: str, df: DataFrame) -> DataFrame:
+        """Rows grouped by partition, then in the table's sort order, within each task.
+
+        Each task then writes one partition after another (one open file at a
+        time) and files carry tight min/max statistics for row-group skipping.
+        """
+        order = self._partitions(name) + SORTS.get(name, [])
+        return df.sortWithinPartitions(*order) if order else df
+
     def _partitions(self, name: str) -> list[str]:
         return list(LAYOUTS.get(name, {}))
 
@@ -98,13 +107,13 @@ class Warehouse:
         seed_rows = self._read_seed(name)
         if seed_rows is None:
             return
-        (self._laid_out(name, seed_rows).write.mode("overwrite")
+        (self._sorted(name, self._laid_out(name, seed_rows)).write.mode("overwrite")
          .partitionBy(*self._partitions(name)).parquet(self.path(name)))
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to a table (creating it, seed rows first, when missing)."""
         self._import_seed(name)
-        (self._laid_out(name, df).write.mode("append")
+        (self._sorted(name, self._laid_out(name, df)).write.mode("append")
          .partitionBy(*self._partitions(name)).parquet(self.path(name)))
 
     def replace_partitions(self, name: str, df: DataFrame) -> None:
@@ -112,7 +121,7 @@ class Warehouse:
         if not self._partitions(name):
             raise ValueError(f"table {name} is not partitioned")
         self._import_seed(name)
-        (self._laid_out(name, df).write.mode("overwrite")
+        (self._sorted(name, self._laid_out(name, df)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self._partitions(name)).parquet(self.path(name)))
 
@@ -148,7 +157,7 @@ class Warehouse:
         touched = touched.distinct()
         old = stored.join(touched, parts, "left_semi")
         kept = old.join(replaced, [old[k].eqNullSafe(replaced[k]) for k in keys], "left_anti")
-        (kept.unionByName(fresh).write.mode("overwrite")
+        (self._sorted(name, kept.unionByName(fresh)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.path(name)))
         return None
@@ -165,9 +174,8 @@ class Warehouse:
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace a whole table; safe when ``df`` reads the table itself."""
-        from viewhouse.session import shared_dir
+        from viewhouse.session import materialize
 
-        shared_dir(self.spark)
-        stable = self._laid_out(name, df).checkpoint(eager=True)
-        (stable.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        stable = materialize(self._laid_out(name, df), f"rewrite-{name}")
+        (self._sorted(name, stable).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(*self._partitions(name)).parquet(self.path(name)))

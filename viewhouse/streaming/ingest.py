@@ -16,6 +16,7 @@ from viewhouse.operators import fetches
 from viewhouse.schemas import API_RESPONSES
 from viewhouse.sources.warehouse import Warehouse
 from viewhouse.streaming.runner import file_stream, run_batches
+from viewhouse.session import materialize
 
 LATEST_FIELDS = fetches.REQUEST + ["access", "fetched_at", "fetch_id", "http_status", "body"]
 
@@ -35,13 +36,13 @@ def stream_ingest(spark: SparkSession, fetch_folder: str, warehouse: Warehouse,
     """Rewrite the lake rows of every request a new attempt arrives for."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(*fetches.REQUEST).distinct().checkpoint(eager=True)
+        touched = batch.select(*fetches.REQUEST).distinct().transform(materialize)
         known = warehouse.read("latest_fetches").join(touched, fetches.REQUEST, "left_semi")
-        latest = merge_latest(known, batch).checkpoint(eager=True)
+        latest = merge_latest(known, batch).transform(materialize)
         warehouse.replace_rows("latest_fetches", latest, fetches.REQUEST + ["access"])
-        rows, verdicts = fetches.wide_rows(None, fetches.judged_documents(latest).checkpoint(eager=True))
-        verdicts = verdicts.checkpoint(eager=True)
-        rows = rows.checkpoint(eager=True)
+        rows, verdicts = fetches.wide_rows(None, fetches.judged_documents(latest).transform(materialize))
+        verdicts = verdicts.transform(materialize)
+        rows = rows.transform(materialize)
         gone = verdicts.select(F.col("project"), F.col("article").alias("page"),
                                F.try_to_date(F.col("start_day"), "yyyyMMdd").alias("window_start"))
         warehouse.replace_rows("raw_views", rows, ["project", "page", "window_start"], deleted=gone)

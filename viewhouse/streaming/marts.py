@@ -15,6 +15,7 @@ from viewhouse.functions.events import magnitude, written_date
 from viewhouse.schemas import QUAKE_EVENTS
 from viewhouse.sources.warehouse import Warehouse
 from viewhouse.streaming.runner import file_stream, run_batches
+from viewhouse.session import materialize
 
 
 def daily_state(events: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def stream_day_marts(spark: SparkSession, events_folder: str, warehouse: Warehou
     """Keep ``quake_day_counts`` and ``quake_day_avgs`` current from arriving events."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.checkpoint(eager=True)
+        changed = batch.transform(materialize)
         warehouse.replace_rows("quake_day_counts", changed.select("date", "count"), ["date"])
         warehouse.replace_rows("quake_day_avgs", changed.select("date", "avg"), ["date"])
 
