@@ -116,3 +116,22 @@ def period_starts(page_views: DataFrame) -> DataFrame:
     days = page_views.where(F.col("view_date").isNotNull()).select(F.col("view_date").alias("day")).distinct()
     units = ("week", "month", "quarter", "year", "decade", "century", "millennium")
     return days.select("day", *[period_start(unit, "day").alias(unit) for unit in units])
+
+
+def weekly_view_changes(page_views: DataFrame) -> DataFrame:
+    """Each page's weekly total next to the total of the week before.
+
+    Weeks start on Monday.  The previous week is found with an equi-join on
+    (page, week - 7 days) rather than a window over the page's history, so
+    a page with a very long history is never sorted in one task.  Columns:
+    page_id, week, total, previous_total (NULL when that week has no rows)
+    and change.
+    """
+    weekly = (page_views.where(F.col("page_id").isNotNull() & F.col("view_date").isNotNull())
+              .groupBy("page_id", F.trunc("view_date", "week").alias("week"))
+              .agg(F.sum("all_access_views").alias("total")))
+    previous = weekly.select("page_id", F.date_add("week", 7).alias("week"),
+                             F.col("total").alias("previous_total"))
+    return weekly.join(previous, ["page_id", "week"], "left").select(
+        "page_id", "week", "total", "previous_total",
+        (F.col("total") - F.col("previous_total")).alias("change"))

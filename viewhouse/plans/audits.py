@@ -145,6 +145,12 @@ def fact_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return integrity.fact_key_conflicts(read_table(spark, root, "page_views"))
 
 
+def request_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Per fetched request: accepted, or the first reason it is rejected."""
+    prepare(spark)
+    return fetches.request_verdicts(read_table(spark, root, "api_responses"))
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in SQL over the source tables, used as tests.
 
@@ -401,3 +407,65 @@ SELECT page_id, view_date, sum(c)::BIGINT AS rows, count(*) AS distinct_rows,
        min(all_access_views) AS min_total, max(all_access_views) AS max_total
 FROM copies GROUP BY page_id, view_date HAVING sum(c) > 1
 """
+
+REQUEST_VERDICTS_SQL = """
+WITH latest AS (
+    SELECT project, article, start_day, end_day, access,
+           arg_max_null(http_status, (fetched_at, fetch_id)) AS http_status,
+           arg_max_null(body, (fetched_at, fetch_id)) AS body, max(fetched_at) AS last_at
+    FROM api_responses WHERE access IN ('desktop', 'mobile-web', 'mobile-app') GROUP BY ALL
+),
+parsed AS (SELECT *, try(json(body)) AS doc FROM latest),
+shaped AS (
+    SELECT *, CASE WHEN doc IS NOT NULL AND json_type(doc) = 'OBJECT'
+                        AND json_type(doc, '$.items') = 'ARRAY'
+                   THEN CAST(json_extract(doc, '$.items') AS JSON[]) END AS items
+    FROM parsed
+),
+judged AS (
+    SELECT *,
+        list_bool_or(list_transform(items, lambda x: NOT coalesce(regexp_matches(x ->> 'timestamp', '^[0-9]{10}$')
+              AND try_strptime(x ->> 'timestamp', '%Y%m%d%H') IS NOT NULL, false))) AS bad_ts,
+        list_bool_or(list_transform(items, lambda x: NOT coalesce(regexp_matches(x ->> 'views', '^-?[0-9]+$')
+              AND TRY_CAST(x ->> 'views' AS INTEGER) IS NOT NULL, false))) AS bad_views
+    FROM shaped
+),
+channel AS (
+    SELECT *, CASE WHEN http_status IS NULL THEN 'no_response'
+                   WHEN http_status <> 200 THEN 'http_error'
+                   WHEN doc IS NULL THEN 'bad_json'
+                   WHEN items IS NULL THEN 'no_items'
+                   WHEN coalesce(bad_ts, false) THEN 'bad_timestamp'
+                   WHEN coalesce(bad_views, false) THEN 'bad_views' END AS problem,
+              CASE access WHEN 'desktop' THEN 0 WHEN 'mobile-web' THEN 1 ELSE 2 END AS o
+    FROM judged
+),
+per_request AS (
+    SELECT project, article, start_day, end_day, count(*) AS channels,
+           max(last_at) AS last_fetched_at,
+           arg_min(problem, o) FILTER (WHERE problem IS NOT NULL) AS first_problem
+    FROM channel GROUP BY ALL
+),
+flat AS (
+    SELECT project, article, start_day, end_day, access, item ->> 'timestamp' AS ts,
+           CAST(item ->> 'views' AS INTEGER) AS views
+    FROM (SELECT c.*, unnest(c.items) AS item FROM channel c WHERE c.problem IS NULL)
+),
+hours AS (
+    SELECT project, article, start_day, end_day, ts,
+           max(views) FILTER (WHERE access = 'desktop') AS dv,
+           max(views) FILTER (WHERE access = 'mobile-web') AS wv,
+           max(views) FILTER (WHERE access = 'mobile-app') AS av
+    FROM flat GROUP BY ALL
+),
+overflowing AS (
+    SELECT project, article, start_day, end_day FROM hours GROUP BY ALL
+    HAVING max(CAST(dv AS BIGINT) + wv + av) > 2147483647
+)
+SELECT p.project, p.article, p.start_day, p.end_day, p.channels, p.last_fetched_at,
+       CASE WHEN p.channels < 3 THEN 'missing_channel'
+            WHEN p.first_problem IS NOT NULL THEN p.first_problem
+            WHEN (p.project, p.article, p.start_day, p.end_day) IN (SELECT * FROM overflowing)
+                 THEN 'views_overflow' END AS reason
+FROM per_request p
+"""

@@ -138,6 +138,13 @@ def page_series(spark: SparkSession, root: str, project_name: str | None = None,
     return traffic.page_series(views, wiki_pages, projects, project_name, page_name, start, end)
 
 
+def weekly_view_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Week-over-week change of every page's views."""
+    prepare(spark)
+    (views,) = read_tables(spark, root, "page_views")
+    return traffic.weekly_view_changes(views)
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in SQL over the source tables, used as tests.
 
@@ -333,3 +340,14 @@ SELECT n.project_name, n.page_name, n.view_date, n.desktop_views, n.mobile_web_v
 FROM named n JOIN busiest b ON n.project_name = b.project_name AND n.page_name = b.page_name
 WHERE n.view_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
 """
+
+WEEK_OVER_WEEK_CHANGES_SQL = """
+WITH weekly AS (
+    SELECT page_id, CAST(date_trunc('week', view_date) AS DATE) AS week,
+           CAST(sum(all_access_views) AS BIGINT) AS total
+    FROM page_views WHERE page_id IS NOT NULL AND view_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT w.page_id, w.week, w.total, p.total AS previous_total, w.total - p.total AS change
+FROM weekly w LEFT JOIN weekly p
+  ON p.page_id = w.page_id AND p.week = CAST(w.week - INTERVAL 7 DAY AS DATE)
+"""
