@@ -95,7 +95,7 @@ def test_distributed_rank_equals_window_rank(spark):
     rows = [("g1" if i % 5 else "g2", None if i % 11 == 0 else (i * 7) % 13) for i in range(400)]
     rows += [(None, 3), (None, 3), (None, None)]
     df = spark.createDataFrame(rows, "grp string, total long")
-    got = competition_rank(df, ["grp"], "total", descending=True, partitions=7)
+    got = competition_rank(df, ["grp"], "total", descending=True, buckets=7)
     want = df.withColumn("rank", F.rank().over(
         Window.partitionBy("grp").orderBy(F.col("total").desc_nulls_last())).cast("long"))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)

@@ -1,11 +1,13 @@
 """Competition rank within groups that may be too large for one task.
 
 ``rank().over(Window.partitionBy(group))`` sorts each group in a single task,
-so one group holding a third of all rows stalls the job.  Here rows are
-range-partitioned on (group, value): a large group spreads over many
-partitions, while equal keys - and so all ties - always share one partition.
-Each partition ranks its rows locally; the global rank adds the number of
-rows of the same group in earlier partitions.
+so one group holding a third of all rows stalls the job.  Here each row gets
+a value bucket from quantile bounds sampled once over the whole column: a
+bucket is a pure function of the value, buckets follow the sort order, and
+equal values - so all ties - share a bucket.  Rows are ranked inside each
+(group, bucket), and the global rank adds the rows of the same group in
+earlier buckets.  Both the window and the bucket-size table only ever hold
+one bucket of one group.
 """
 
 from __future__ import annotations
@@ -14,22 +16,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def value_bucket(df: DataFrame, value_col: str, buckets: int, descending: bool):
+    """Column: the bucket of each value in sort order; NULLs after every value."""
+    fractions = [i / buckets for i in range(1, buckets)]
+    bounds = sorted(set(df.approxQuantile(value_col, fractions, 0.001))) if fractions else []
+    value = F.col(value_col)
+    bucket = F.lit(0)
+    for bound in bounds:
+        passed = value < F.lit(bound) if descending else value > F.lit(bound)
+        bucket = bucket + F.when(passed, 1).otherwise(0)
+    return F.when(value.isNull(), F.lit(len(bounds) + 1)).otherwise(bucket)
+
+
 def competition_rank(df: DataFrame, group_cols: list[str], value_col: str, rank_col: str = "rank",
-                     descending: bool = False, partitions: int | None = None) -> DataFrame:
+                     descending: bool = False, buckets: int | None = None) -> DataFrame:
     """Add ``rank_col``: 1 + rows of the group ordered strictly before, NULL values last."""
     value = F.col(value_col)
     order = value.desc_nulls_last() if descending else value.asc_nulls_last()
-    partitions = partitions or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    spread = (df.repartitionByRange(partitions, *group_cols, order)
-              .withColumn("_part", F.spark_partition_id()))
-    local = spread.withColumn(
-        "_local", F.rank().over(Window.partitionBy("_part", *group_cols).orderBy(order)))
-    sizes = spread.groupBy(*group_cols, "_part").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
+    buckets = buckets or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    keyed = df.withColumn("_bucket", value_bucket(df, value_col, buckets, descending))
+    local = keyed.withColumn(
+        "_local", F.rank().over(Window.partitionBy(*group_cols, "_bucket").orderBy(order)))
+    sizes = keyed.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = sizes.select(*group_cols, "_part",
+    offsets = sizes.select(*group_cols, "_bucket",
                            F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    keys = [*group_cols, "_part"]
+    keys = [*group_cols, "_bucket"]
     joined = local.join(offsets, [local[k].eqNullSafe(offsets[k]) for k in keys])
     return joined.select(*[local[c] for c in df.columns],
                          (F.col("_offset") + F.col("_local")).cast("long").alias(rank_col))

@@ -110,6 +110,24 @@ class Warehouse:
         (self._sorted(name, self._laid_out(name, seed_rows)).write.mode("overwrite")
          .partitionBy(*self._partitions(name)).parquet(self.path(name)))
 
+    def create_tables(self, *names: str) -> list[str]:
+        """Create the named tables (default: all) empty and typed, if missing.
+
+        Returns the names created.  Tables with a seed are imported instead.
+        """
+        created = []
+        for name in names or tuple(TABLES):
+            if self.has(name):
+                continue
+            if self._read_seed(name) is not None:
+                self._import_seed(name)
+            else:
+                empty = self.spark.createDataFrame([], TABLES[name])
+                (self._laid_out(name, empty).write.mode("overwrite")
+                 .partitionBy(*self._partitions(name)).parquet(self.path(name)))
+            created.append(name)
+        return created
+
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to a table (creating it, seed rows first, when missing)."""
         self._import_seed(name)

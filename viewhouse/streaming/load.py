@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from viewhouse.schemas import RAW_VIEWS, TABLES
 from viewhouse.sources.warehouse import Warehouse
 from viewhouse.streaming.runner import file_stream, run_batches
-from viewhouse.session import materialize
 
 COUNTS = ["desktop_views", "mobile_web_views", "mobile_app_views", "all_access_views"]
 LOADED_COLUMNS = ["project", "page", "window_start", "view_date", "page_id", *COUNTS]
@@ -30,7 +29,7 @@ def stream_load(spark: SparkSession, lake_folder: str, warehouse: Warehouse, che
     from viewhouse.plans.loads import ensure_pages, lake_ids
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.transform(materialize)
+        rows = batch
         ensure_pages(warehouse, rows.select(F.col("project").alias("project_name"),
                                             F.col("page").alias("page_name")).distinct())
         facts = rows.join(lake_ids(warehouse), ["project", "page"]).select(
