@@ -26,7 +26,7 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", app_name: str = "viewhouse",
+def build_session(master: str | None = "local[*]", app_name: str = "viewhouse",
                   shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's defaults.
@@ -34,7 +34,9 @@ def build_session(master: str = "local[*]", app_name: str = "viewhouse",
     ``checkpoint_dir`` is only applied when the cluster does not name one
     already; on a cluster it must be a shared folder every executor can reach.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     builder = builder.config("spark.ui.enabled", "false")
     builder = builder.config("spark.ui.showConsoleProgress", "false")
     for key, value in SESSION_DEFAULTS.items():
