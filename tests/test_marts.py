@@ -80,6 +80,6 @@ def test_invalid_rows_by_first_rule(spark, tmp_path):
     source = write_tables(spark, str(tmp_path / "source"), quake_events=[
         _event("n", None, "x"), _event("t", "2025-02-30T00:00:00Z", "1"),
         _event("m", "2025-05-01T00:00:00Z", "1.2.3"), _event("e", "2025-05-01T00:00:00Z", " "),
-        _event("ok", "2025-05-01T00:00:00Z", " -1.5e2 ")])
+        _event("ok", "2025-05-01T00:00:00Z", " -1.5e2 "), _event("tab", "2025-05-01T00:00:00Z", "\t2.5\n")])
     got = dict((r["rule"], r["rows"]) for r in marts.invalid_quake_rows(spark, source).collect())
     assert got == {"null_time": 1, "bad_time": 1, "bad_mag": 2}

@@ -34,5 +34,5 @@ def magnitude(mag: Column, strict: bool = True) -> Column:
 
 
 def valid_magnitude_text(mag: Column) -> Column:
-    """True when the trimmed text is a signed decimal with optional exponent."""
-    return F.trim(mag).rlike(DECIMAL_TEXT)
+    """True when the text, outer white space removed, is a signed decimal with optional exponent."""
+    return F.regexp_replace(mag, r"^\s+|\s+$", "").rlike(DECIMAL_TEXT)

@@ -187,7 +187,7 @@ UNPLACEABLE_EVENT_ROWS_SQL = f"""
 SELECT rule, count(*) AS rows FROM (
     SELECT CASE WHEN time IS NULL THEN 'null_time'
                 WHEN {EVENT_DATE_SQL} IS NULL THEN 'bad_time'
-                WHEN mag IS NOT NULL AND NOT regexp_matches(trim(mag),
+                WHEN mag IS NOT NULL AND NOT regexp_matches(regexp_replace(mag, '^\\s+|\\s+$', '', 'g'),
                      '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN 'bad_mag'
            END AS rule
     FROM quake_events)
