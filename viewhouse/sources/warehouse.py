@@ -1,16 +1,19 @@
 """The warehouse store: one Parquet folder per table under a root folder.
 
-Tables are plain Parquet folders, so any Spark job can read them.  Writes use
-only Spark's own commit protocol:
+Tables are plain Parquet folders, laid out as ``schemas.LAYOUTS`` and
+``schemas.SORTS`` say, so any Spark job can read them.  Writes use only
+Spark's own commit protocol:
 
 * ``append`` adds files to a table;
-* ``replace_partitions`` rewrites just the partitions present in its input
-  (dynamic partition overwrite), which is how a refresh replaces a month of
-  facts or a project-window of the lake without touching the rest;
+* ``replace_rows`` deletes the rows of given keys and inserts new ones,
+  rewriting only the partitions (months) involved through dynamic partition
+  overwrite - how a refresh replaces days of a mart, or a load replaces pages
+  of a month, without touching the rest;
+* ``replace_partitions`` rewrites the partitions present in its input;
 * ``overwrite`` rewrites a whole table.  Its input usually reads the same
-  table, so lineage is first cut with a reliable checkpoint in the cluster's
-  shared checkpoint folder; Spark would otherwise delete the files it is
-  about to read.
+  table, so it is first written once under the cluster's shared checkpoint
+  folder and the table is rewritten from that copy; Spark would otherwise
+  delete the files it is about to read.
 
 A warehouse may be given a ``seed`` folder of source tables: a table not yet
 written under ``root`` is read from the seed, and the first partial write
@@ -25,9 +28,15 @@ from pyspark.sql.types import DateType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 from viewhouse.schemas import LAYOUTS, SORTS, TABLES
+from viewhouse.session import materialize
 from viewhouse.sources.tables import read_table
 
 
+def _missing(error: AnalysisException) -> bool:
+    text = str(error)
+    return "PATH_NOT_FOUND" in text or "Path does not exist" in text
+
+
 class Warehouse:
     """A root folder of Parquet tables with the library's layouts."""
 
@@ -52,7 +61,7 @@ class Warehouse:
             df = (self.spark.read.schema(self._stored_schema(name))
                   .option("basePath", path).parquet(path))
         except AnalysisException as error:
-            if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
+            if _missing(error):
                 return None
             raise
         return df if layout else df.select(*TABLES[name].names)
@@ -67,7 +76,7 @@ class Warehouse:
         try:
             return read_table(self.spark, self.seed, name)
         except AnalysisException as error:
-            if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
+            if _missing(error):
                 return None
             raise
 
@@ -147,38 +156,37 @@ class Warehouse:
                      deleted: DataFrame | None = None) -> None:
         """Delete the rows whose key occurs in ``rows`` (or ``deleted``), then insert ``rows``.
 
-        Only partitions that receive new rows are rewritten; the old rows of
-        those partitions are found through a semi-join on the partition
-        columns, which lets Spark prune every other partition at the scan.
-        Key columns compare NULL-safely.  Running it twice with the same
-        ``rows`` leaves the table as after the first run.  A partition left
-        with no rows at all keeps its old files (Spark rewrites only
-        partitions it writes to), so readers that must not see deleted keys
-        filter through their own index of live keys.
+        ``rows`` is computed once.  Only partitions that receive new rows are
+        rewritten; their old rows are found through a semi-join on the
+        partition columns, which lets Spark prune every other partition at
+        the scan.  Key columns compare NULL-safely.  Running it twice with
+        the same ``rows`` leaves the table as after the first run.  A
+        partition left with no rows at all keeps its old files (Spark
+        rewrites only partitions it writes to), so readers that must not see
+        deleted keys filter through their own index of live keys.
         """
         parts = self._partitions(name)
         if not parts:
-            return self._replace_unpartitioned(name, rows, keys, deleted)
+            self._replace_unpartitioned(name, rows, keys, deleted)
+            return
         self._import_seed(name)
         stored = self._read_stored(name, layout=True)
+        fresh = materialize(self._laid_out(name, rows), f"rows-{name}")
         if stored is None:
-            self.append(name, rows)
-            return None
-        fresh = self._laid_out(name, rows)
+            self.append(name, fresh)
+            return
         replaced = fresh.select(*keys)
+        touched = fresh.select(*parts)
         if deleted is not None:
             replaced = replaced.unionByName(deleted.select(*keys))
-        replaced = replaced.distinct()
-        touched = fresh.select(*parts)
-        if deleted is not None and all(p in deleted.columns for p in parts):
-            touched = touched.unionByName(deleted.select(*parts))
-        touched = touched.distinct()
+            if all(p in deleted.columns for p in parts):
+                touched = touched.unionByName(deleted.select(*parts))
+        replaced, touched = replaced.distinct(), touched.distinct()
         old = stored.join(touched, parts, "left_semi")
         kept = old.join(replaced, [old[k].eqNullSafe(replaced[k]) for k in keys], "left_anti")
         (self._sorted(name, kept.unionByName(fresh)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.path(name)))
-        return None
 
     def _replace_unpartitioned(self, name: str, rows: DataFrame, keys: list[str],
                                deleted: DataFrame | None) -> None:
@@ -192,8 +200,6 @@ class Warehouse:
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace a whole table; safe when ``df`` reads the table itself."""
-        from viewhouse.session import materialize
-
         stable = materialize(self._laid_out(name, df), f"rewrite-{name}")
         (self._sorted(name, stable).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(*self._partitions(name)).parquet(self.path(name)))
