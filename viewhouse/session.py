@@ -57,7 +57,7 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Reliable checkpoints and scratch warehouses live there, so that a lost
+    Materialized intermediates and scratch warehouses live there, so that a lost
     executor never takes intermediate results with it.  Only a local session
     (one machine, so any folder is shared) gets a new temporary folder when
     none is set; a cluster session without one is an error.
