@@ -2,9 +2,10 @@
 
 The latest attempt per request and channel is kept in the warehouse table
 ``latest_fetches``.  Each micro-batch merges its attempts into that table,
-re-judges only the requests it touched and rewrites their lake rows; the
-verdict of every request is kept in ``request_verdicts`` and rejected
-requests are quarantined.
+re-judges only the requests it touched and rewrites their lake rows.  The
+verdict of every request is kept in ``request_verdicts``, replaced per
+request; rows with a reason are the stream's quarantine.  Every write is
+keyed, so a micro-batch replayed after a failure writes the same rows again.
 """
 
 from __future__ import annotations
@@ -47,8 +48,6 @@ def stream_ingest(spark: SparkSession, fetch_folder: str, warehouse: Warehouse,
                                F.try_to_date(F.col("start_day"), "yyyyMMdd").alias("window_start"))
         warehouse.replace_rows("raw_views", rows, ["project", "page", "window_start"], deleted=gone)
         warehouse.replace_rows("request_verdicts", verdicts, fetches.REQUEST)
-        warehouse.append("ingest_quarantine", verdicts.where(F.col("reason").isNotNull())
-                         .withColumn("quarantined_at", F.current_timestamp()))
 
     attempts = file_stream(spark, fetch_folder, API_RESPONSES, files_per_batch)
     return run_batches(attempts, write, checkpoint, until_caught_up=until_caught_up)
