@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from viewhouse.functions.calendar import compact_day
 from viewhouse.operators import fetches, intervals
 from viewhouse.plans.common import prepare, warehouse_for
-from viewhouse.plans.loads import COUNTS, ensure_pages, lake_ids, record_runs
+from viewhouse.plans.loads import ingest_documents, record_runs, replace_facts_from_lake
 from viewhouse.sources import http
 from viewhouse.sources.warehouse import Warehouse
 from viewhouse.session import materialize
@@ -60,33 +60,14 @@ def catch_up_all_intervals(spark: SparkSession, root: str, warehouse: Warehouse
     wh = warehouse_for(spark, root, warehouse)
 
     pending = intervals.pending_ingest(wh.read("watchlist"), wh.read("load_log"), until)
-    wanted = _window_requests(pending)
-    responses = wh.read("api_responses").join(wanted, fetches.REQUEST, "left_semi")
-    rows, verdicts = fetches.ingest_rows(responses, stable=True)
-    verdicts = verdicts.transform(materialize)
-    rows = rows.transform(materialize)
-    wh.replace_rows("raw_views", rows, ["project", "page", "window_start"])
-    wh.append("ingest_quarantine", verdicts.where(F.col("reason").isNotNull())
-              .withColumn("quarantined_at", F.current_timestamp()))
-    ingested = verdicts.where(F.col("reason").isNull()).select(
-        F.col("project").alias("project_name"), F.col("article").alias("page_name"),
-        F.to_date(F.col("start_day"), "yyyyMMdd").alias("window_start"),
-        F.to_date(F.col("end_day"), "yyyyMMdd").alias("window_end")).transform(materialize)
-    record_runs(wh, ingested, "ingest")
+    responses = wh.read("api_responses").join(_window_requests(pending), fetches.REQUEST, "left_semi")
+    rows, ingested = ingest_documents(wh, responses)
 
     ready = intervals.ready_to_load(wh.read("load_log")).transform(materialize)
     lake = wh.read("raw_views").join(
         ready.select(F.col("project_name").alias("project"), F.col("page_name").alias("page"),
                      "window_start"), ["project", "page", "window_start"], "left_semi")
-    ensure_pages(wh, lake.select(F.col("project").alias("project_name"),
-                                 F.col("page").alias("page_name")).distinct())
-    keyed = lake.join(lake_ids(wh), ["project", "page"]).withColumn(
-        "view_date", F.col("timestamp").cast("date"))
-    latest = (keyed.groupBy("page_id", "view_date")
-              .agg(F.max(F.struct("window_start", *COUNTS)).alias("row"))
-              .select("view_date", "page_id", *[F.col(f"row.{c}").alias(c) for c in COUNTS])
-              .transform(materialize))
-    wh.replace_rows("page_views", latest, ["page_id", "view_date"])
+    latest = replace_facts_from_lake(wh, lake)
     record_runs(wh, ready, "load")
 
     parts = [ingested.select(F.lit("ingest").alias("stage"), F.lit(1).alias("w"), F.lit(0).alias("r")),
