@@ -51,10 +51,12 @@ def _window_requests(windows: DataFrame) -> DataFrame:
 def catch_up_all_intervals(spark: SparkSession, root: str, warehouse: Warehouse | None = None,
                            until=CATCH_UP_UNTIL) -> DataFrame:
     """Ingest every pending tracked window from the fetched documents, then load
-    every ingested window into the facts; record each completion.
+    every ingested window the lake holds into the facts; record each completion.
 
-    Returns one row per stage with the windows completed and rows written in
-    this run.  Running it again right away completes nothing.
+    An ingested window with no lake rows is not marked loaded - its lake
+    partition is missing - and stays listed as ready to load.  Returns one
+    row per stage with the windows completed and rows written in this run.
+    Running it again right away completes nothing.
     """
     prepare(spark)
     wh = warehouse_for(spark, root, warehouse)
@@ -63,10 +65,16 @@ def catch_up_all_intervals(spark: SparkSession, root: str, warehouse: Warehouse
     responses = wh.read("api_responses").join(_window_requests(pending), fetches.REQUEST, "left_semi")
     rows, ingested = ingest_documents(wh, responses)
 
-    ready = intervals.ready_to_load(wh.read("load_log")).transform(materialize)
-    lake = wh.read("raw_views").join(
-        ready.select(F.col("project_name").alias("project"), F.col("page_name").alias("page"),
-                     "window_start"), ["project", "page", "window_start"], "left_semi")
+    lake_keys = ["project", "page", "window_start"]
+    raw = wh.read("raw_views")
+    in_lake = raw.select(F.col("project").alias("project_name"), F.col("page").alias("page_name"),
+                         "window_start").distinct()
+    ready = (intervals.ready_to_load(wh.read("load_log"))
+             .join(in_lake, ["project_name", "page_name", "window_start"], "left_semi")
+             .transform(materialize))
+    lake = raw.join(ready.select(F.col("project_name").alias("project"),
+                                 F.col("page_name").alias("page"), "window_start"),
+                    lake_keys, "left_semi")
     latest = replace_facts_from_lake(wh, lake)
     record_runs(wh, ready, "load")
 
