@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from viewhouse.functions.calendar import compact_day
 from viewhouse.operators import fetches, intervals
+from viewhouse.operators.keys import assign_ids, next_id
 from viewhouse.plans.common import prepare, warehouse_for
 from viewhouse.plans.loads import ingest_documents, record_runs, replace_facts_from_lake
 from viewhouse.sources import http
@@ -29,7 +30,10 @@ def fetch_tracked_documents(spark: SparkSession, root: str, base_url: str,
                             concurrency: int = 8, timeout: float = 30.0) -> DataFrame:
     """Fetch one document per tracked page, channel and finished month.
 
-    The attempts are appended to ``fetched_documents`` and returned.
+    Every attempt is appended to the warehouse's fetch table,
+    ``api_responses``, under new fetch ids, so the next ingest or catch-up
+    run parses it (the latest attempt per request and channel counts).
+    Returns the appended attempts.
     """
     prepare(spark)
     wh = warehouse_for(spark, root, warehouse)
@@ -37,8 +41,15 @@ def fetch_tracked_documents(spark: SparkSession, root: str, base_url: str,
         F.col("project_name").alias("project"), F.col("page_name").alias("article"),
         "access", "start_day", "end_day", "url")
     fetched = http.fetch_documents(keys, base_url, concurrency, timeout).transform(materialize)
-    wh.append("fetched_documents", fetched)
-    return fetched
+    request = ["project", "article", "access", "start_day", "end_day"]
+    numbered = assign_ids(fetched, request + ["fetched_at"], "fetch_id",
+                          next_id(wh.read("api_responses"), "fetch_id"))
+    attempts = numbered.select(
+        "fetch_id", "project", "article", "access", F.lit("all-agents").alias("agent"),
+        F.lit("daily").alias("granularity"), "start_day", "end_day", "fetched_at",
+        "http_status", "body").transform(materialize)
+    wh.append("api_responses", attempts)
+    return attempts
 
 
 def _window_requests(windows: DataFrame) -> DataFrame:

@@ -93,7 +93,6 @@ TABLES: dict[str, StructType] = {
     "ingest_quarantine": QUARANTINE,
     "rejected_names": REJECTED_NAMES,
     "latest_fetches": LATEST_FETCHES,
-    "fetched_documents": FETCHED_DOCUMENTS,
     "request_verdicts": REQUEST_VERDICTS,
 }
 
