@@ -135,3 +135,24 @@ def weekly_view_changes(page_views: DataFrame) -> DataFrame:
     return weekly.join(previous, ["page_id", "week"], "left").select(
         "page_id", "week", "total", "previous_total",
         (F.col("total") - F.col("previous_total")).alias("change"))
+
+
+def mobile_share_by_month(page_views: DataFrame, wiki_pages: DataFrame,
+                          wiki_projects: DataFrame) -> DataFrame:
+    """Share of views from the two mobile channels per project and month.
+
+    Only fact rows where all three channels reported count, so a missing
+    channel never biases the share.  Columns: project_name, month,
+    complete_rows, mobile_views, all_views and mobile_share (NULL when no
+    views).
+    """
+    facts = facts_with_names(page_views, wiki_pages, wiki_projects).where(
+        F.col("desktop_views").isNotNull() & F.col("mobile_web_views").isNotNull()
+        & F.col("mobile_app_views").isNotNull())
+    mobile = F.col("mobile_web_views").cast("long") + F.col("mobile_app_views").cast("long")
+    views = F.col("desktop_views").cast("long") + mobile
+    totals = facts.groupBy("project_name", F.trunc("view_date", "MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("complete_rows"), F.sum(mobile).alias("mobile_views"),
+        F.sum(views).alias("all_views"))
+    return totals.withColumn("mobile_share", F.try_divide(F.col("mobile_views").cast("double"),
+                                                          F.col("all_views").cast("double")))

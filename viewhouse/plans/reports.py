@@ -138,6 +138,13 @@ def page_series(spark: SparkSession, root: str, project_name: str | None = None,
     return traffic.page_series(views, wiki_pages, projects, project_name, page_name, start, end)
 
 
+def mobile_share_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Share of views from mobile channels per project and month."""
+    prepare(spark)
+    return traffic.mobile_share_by_month(*read_tables(spark, root, "page_views", "wiki_pages",
+                                                      "wiki_projects"))
+
+
 def weekly_view_changes(spark: SparkSession, root: str) -> DataFrame:
     """Week-over-week change of every page's views."""
     prepare(spark)
@@ -351,3 +358,17 @@ SELECT w.page_id, w.week, w.total, p.total AS previous_total, w.total - p.total
 FROM weekly w LEFT JOIN weekly p
   ON p.page_id = w.page_id AND p.week = CAST(w.week - INTERVAL 7 DAY AS DATE)
 """
+
+MOBILE_SHARE_BY_MONTH_SQL = f"""
+WITH {NAMED_FACTS_CTE.strip()}
+SELECT project_name, CAST(date_trunc('month', view_date) AS DATE) AS month,
+       count(*) AS complete_rows,
+       CAST(sum(CAST(mobile_web_views AS BIGINT) + mobile_app_views) AS BIGINT) AS mobile_views,
+       CAST(sum(CAST(desktop_views AS BIGINT) + mobile_web_views + mobile_app_views) AS BIGINT) AS all_views,
+       CAST(sum(CAST(mobile_web_views AS BIGINT) + mobile_app_views) AS DOUBLE)
+         / nullif(CAST(sum(CAST(desktop_views AS BIGINT) + mobile_web_views + mobile_app_views) AS DOUBLE), 0)
+         AS mobile_share
+FROM named
+WHERE desktop_views IS NOT NULL AND mobile_web_views IS NOT NULL AND mobile_app_views IS NOT NULL
+GROUP BY 1, 2
+"""
