@@ -69,6 +69,10 @@ FETCHED_DOCUMENTS = _schema(("project", StringType()), ("article", StringType())
                             ("http_status", IntegerType()), ("body", StringType()),
                             ("fetched_at", TimestampType()))
 
+LOADED_FACTS = _schema(("project", StringType()), ("page", StringType()),
+                       ("window_start", DateType()), ("view_date", DateType()),
+                       ("page_id", LongType()), *VIEW_COUNTS)
+
 LATEST_FETCHES = _schema(("project", StringType()), ("article", StringType()),
                          ("start_day", StringType()), ("end_day", StringType()),
                          ("access", StringType()), ("fetched_at", TimestampType()),

@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewhouse.schemas import RAW_VIEWS, TABLES
+from viewhouse.schemas import LOADED_FACTS, RAW_VIEWS
 from viewhouse.sources.warehouse import Warehouse
 from viewhouse.streaming.runner import file_stream, run_batches
 
 COUNTS = ["desktop_views", "mobile_web_views", "mobile_app_views", "all_access_views"]
-LOADED_COLUMNS = ["project", "page", "window_start", "view_date", "page_id", *COUNTS]
 
 
 def loaded_facts_path(warehouse: Warehouse) -> str:
@@ -29,10 +28,9 @@ def stream_load(spark: SparkSession, lake_folder: str, warehouse: Warehouse, che
     from viewhouse.plans.loads import ensure_pages, lake_ids
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch
-        ensure_pages(warehouse, rows.select(F.col("project").alias("project_name"),
+        ensure_pages(warehouse, batch.select(F.col("project").alias("project_name"),
                                             F.col("page").alias("page_name")).distinct())
-        facts = rows.join(lake_ids(warehouse), ["project", "page"]).select(
+        facts = batch.join(lake_ids(warehouse), ["project", "page"]).select(
             "project", "page", "window_start", F.col("timestamp").cast("date").alias("view_date"),
             "page_id", *COUNTS)
         facts.write.mode("overwrite").parquet(f"{loaded_facts_path(warehouse)}/batch_id={batch_id}")
@@ -42,8 +40,6 @@ def stream_load(spark: SparkSession, lake_folder: str, warehouse: Warehouse, che
 
 
 def loaded_facts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """Every fact row the stream has loaded so far."""
-    schema = spark.createDataFrame([], TABLES["raw_views"]).select(
-        "project", "page", "window_start", F.col("timestamp").cast("date").alias("view_date"),
-        F.lit(0).cast("long").alias("page_id"), *COUNTS).schema
-    return spark.read.schema(schema).parquet(loaded_facts_path(warehouse)).select(*LOADED_COLUMNS)
+    """Every fact row the stream has loaded so far (all batch folders)."""
+    return (spark.read.schema(LOADED_FACTS).parquet(loaded_facts_path(warehouse))
+            .select(*LOADED_FACTS.names))
