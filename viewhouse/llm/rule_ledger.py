@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewhouse.llm.textblocks import Texts, map_texts
+from viewhouse.llm.textblocks import Texts, Words, map_texts
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -23,7 +23,7 @@ _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(0xC3, 256)]] = True  # one per letter, two-byte letters included
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
-            "n_letters", "n_capitals"]
+            "n_letters", "n_capitals", "n_same_neighbours"]
 
 
 @dataclass(frozen=True)
@@ -43,13 +43,15 @@ RULES = (
     Rule(3, "repeated_lines", "100 * n_dup_lines > 50 * n_lines"),
     Rule(4, "capitals", "100 * n_capitals > 40 * n_letters"),
     Rule(5, "word_length", "word_chars > 25 * n_words or word_chars < 2 * n_words"),
+    Rule(6, "same_neighbours", "100 * n_same_neighbours > 25 * n_words"),
 )
 
 # Policy versions: which rules reject a document.
 POLICIES = {
     "base": ("few_words", "repeated_windows"),
     "v1": ("few_words", "repeated_windows", "symbols", "capitals"),
-    "v2": ("few_words", "repeated_windows", "symbols", "repeated_lines", "capitals", "word_length"),
+    "v2": ("few_words", "repeated_windows", "symbols", "repeated_lines", "capitals", "word_length",
+           "same_neighbours"),
 }
 
 
@@ -79,6 +81,14 @@ def _repeated(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return any_copy, again
 
 
+def same_as_before(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """Mask of the words that equal the word before them in their text."""
+    same = np.zeros(len(hashes), bool)
+    same[1:] = hashes[1:] == hashes[:-1]
+    same[words.first[:-1][words.counts() > 0]] = False
+    return same
+
+
 def measure(texts: Texts) -> dict[str, np.ndarray]:
     """The measurements of each text; see ``ledger`` for their meaning."""
     words = texts.words()
@@ -105,6 +115,7 @@ def measure(texts: Texts) -> dict[str, np.ndarray]:
         "n_repeat_words": words.sums(repeat),
         "n_letters": texts.sums(_LETTER[texts.data]),
         "n_capitals": texts.sums(_UPPER[texts.data]),
+        "n_same_neighbours": words.sums(same_as_before(words, hashes)),
     }
 
 
