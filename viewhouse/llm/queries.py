@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewhouse.llm import rule_ledger
+from viewhouse.llm.grammar_files import read_documents, write_shards
 from viewhouse.llm.language_profiles import identify, learn_profiles
 from viewhouse.llm.packing import pack, token_pieces
 from viewhouse.llm.similar_sets import similar_groups
 from viewhouse.llm.source_balance import mixture
 from viewhouse.llm.tokens import tokenizer_path
 from viewhouse.llm.unigram_counts import token_counts
+from viewhouse.llm.vector_links import vector_groups
 from viewhouse.llm.weak_quality import classify
+from viewhouse.session import scratch_path
 from viewhouse.sources.tables import table_path
 
 
@@ -65,3 +68,16 @@ def judged_documents(spark: SparkSession, root: str) -> DataFrame:
     return entries.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~rule_ledger.passes("base")).alias("base_failed"), rule_ledger.passes("v2").alias("kept"), "failures")
+
+
+def linked_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Link and group the embeddings whose cosine is at least 0.95."""
+    return vector_groups(_table(spark, root, "embeddings"))
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token ids of all documents to grammar-compressed shards and read them back."""
+    path = scratch_path(spark, "token-shards")
+    write_shards(_table(spark, root, "documents"), path, tokenizer_path("word_bpe_49k.json"), 2)
+    documents = read_documents(spark.read.parquet(path))
+    return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
