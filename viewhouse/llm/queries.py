@@ -9,6 +9,7 @@ from viewhouse.llm import rule_ledger
 from viewhouse.llm.grammar_files import read_documents, write_shards
 from viewhouse.llm.language_profiles import identify, learn_profiles
 from viewhouse.llm.packing import pack, token_pieces
+from viewhouse.llm.page_templates import extract_main_text
 from viewhouse.llm.similar_sets import similar_groups
 from viewhouse.llm.source_balance import mixture
 from viewhouse.llm.tokens import tokenizer_path
@@ -35,6 +36,11 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return classify(_table(spark, root, "documents"), ["doc_id"])
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    return extract_main_text(_table(spark, root, "pages"))
+
+
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Count the words and unigram tokens of every document."""
     return token_counts(_table(spark, root, "documents"), ["doc_id"], tokenizer_path("piece_bpe_32k.model"))
