@@ -29,8 +29,8 @@ from viewhouse.session import materialize
 
 FEATURE_BITS = 48
 SKETCH_WORDS = 4  # 64-bit words of a parity sketch
-SPARE_PARTS = 3  # parts beyond those needed, so that empty parts need no signature
 NEIGHBOURS = 24  # sharers of a signature that a set looks at in the linear rounds
+PARTNERS = 3  # closest of them that a set is checked against in a linear round
 PAIRS_AT_ONCE = 1_000_000
 
 
@@ -93,6 +93,9 @@ class Bands:
         self.highs = np.array(highs)
         self.lows = np.append(1, self.highs[:-1] + 1)
         self.allowed = most_different(2 * self.highs, percent)
+        # With spare parts, similar sets agree on more than one: so many of them on parts that are not empty
+        self.spare = 3 + self.allowed // 8
+        self.shared = self.spare + 1 - self.spare // 2
 
     def of(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of set and band: each set's own, and the next if larger sets there may link to it."""
@@ -110,7 +113,7 @@ def signatures(features: np.ndarray, offsets: np.ndarray, bands: Bands) -> tuple
     if not len(rows):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     allowed = bands.allowed[band]
-    parts = allowed + 1 + SPARE_PARTS
+    parts = allowed + 1 + bands.spare[band]
     sizes = np.diff(offsets)[rows]
     values = features[ragged_positions(offsets[rows], sizes)]
     entry = np.repeat(np.arange(len(rows)), sizes)
@@ -123,9 +126,9 @@ def signatures(features: np.ndarray, offsets: np.ndarray, bands: Bands) -> tuple
     owner = np.repeat(np.arange(len(rows)), parts)
     number = np.arange(len(owner)) - first[owner]
     empty = np.diff(edges) == 0
-    # Similar sets agree on more than SPARE_PARTS parts, so an empty one only matters to a set with that many
+    # Empty parts are signatures only of the rare sets with so many that the others might not suffice
     n_empty = np.bincount(owner, weights=empty, minlength=len(rows))
-    use = ~empty | (n_empty > SPARE_PARTS)[owner]
+    use = ~empty | (n_empty > bands.spare[band] // 2)[owner]
     tag = (band[owner].astype(np.uint64) << np.uint64(40)) + number.astype(np.uint64)
     return rows[owner[use]], mixed(sums[use] ^ mixed(tag[use] * np.uint64(0x9FB21C651E98DF25)))
 
@@ -192,10 +195,13 @@ def _shared_signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
 def _close_pairs(rows: DataFrame, percent: int, every: bool) -> DataFrame:
     """Pairs of sharers in different groups whose sketches allow a link.
 
-    ``rows``: signature, id, grp, size, sketch.  With ``every``, all such pairs;
-    else each set looks at some sharers and names the closest.
+    ``rows``: signature, id, grp, size, sketch.  With ``every``, all such pairs that
+    share as many signatures as similar sets must; else each set looks at some
+    sharers and names the closest.
     """
 
+    bands, names_out = Bands(percent), ["a", "b", "n", "least"]
+
     def pairs_of(table: pa.Table) -> pa.RecordBatch:
         names = ("signature", "grp", "id", "size")
         signature, grp, ids, size = (table[c].to_numpy() for c in names)
@@ -225,17 +231,19 @@ def _close_pairs(rows: DataFrame, percent: int, every: bool) -> DataFrame:
             left, right, both = left[fits], right[fits], both[fits]
             apart = np.bitwise_count(sketch[left] ^ sketch[right]).sum(axis=1, dtype=np.int64)
             near = apart <= most_different(both, percent)
-            found.append(np.stack([ids[left[near]], ids[right[near]], apart[near]]))
-        a, b, apart = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
-        if not every and len(a):
-            a, b, apart = np.append(a, b), np.append(b, a), np.append(apart, apart)
-            order = np.lexsort((b, apart, a))
-            closest = order[np.append(True, a[order][1:] != a[order][:-1])]
-            a, b = a[closest], b[closest]
-        low, high = np.minimum(a, b), np.maximum(a, b)
-        if len(low):
-            low, high = np.unique(np.stack([low, high]), axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], ["a", "b"])
+            larger = np.maximum(size[left[near]], size[right[near]])
+            found.append(np.stack([ids[left[near]], ids[right[near]], apart[near],
+                                   bands.shared[np.searchsorted(bands.highs, larger)]]))
+        a, b, apart, least = np.concatenate(found, axis=1) if found else np.zeros((4, 0), np.int64)
+        if every:
+            keys = np.stack([np.minimum(a, b), np.maximum(a, b)])
+            (low, high), first, times = np.unique(keys, axis=1, return_index=True, return_counts=True) \
+                if len(a) else (keys, a, a)
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in (low, high, times, least[first])], names_out)
+        a, b, apart = np.append(a, b), np.append(b, a), np.append(apart, apart)
+        order = np.lexsort((b, apart, a))
+        closest = order[np.append(True, a[order][1:] != a[order][:-1])] if len(a) else order
+        return pa.RecordBatch.from_arrays([pa.array(x[closest]) for x in (a, b, apart, apart)], names_out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list[pa.RecordBatch] = []
@@ -253,7 +261,13 @@ def _close_pairs(rows: DataFrame, percent: int, every: bool) -> DataFrame:
 
     order = ["signature", "grp", "id"] if every else ["signature", F.xxhash64("id", "signature")]
     sorted_rows = rows.repartition("signature").sortWithinPartitions(*order)
-    return sorted_rows.mapInArrow(run, "a long, b long").distinct()
+    pairs = sorted_rows.mapInArrow(run, "a long, b long, n long, least long")
+    if every:
+        counted = pairs.groupBy("a", "b").agg(F.sum("n").alias("n"), F.max("least").alias("least"))
+        return counted.where("n >= least").select("a", "b")
+    closest = pairs.groupBy("a").agg(F.slice(F.array_sort(F.collect_set(F.struct("n", "b"))), 1, PARTNERS).alias("near"))
+    closest = closest.select("a", F.explode("near.b").alias("b"))
+    return closest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -281,6 +295,18 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.select("a", "b", "fa", "fb").mapInArrow(check, "a long, b long")
 
 
+def _features_of(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
+    """``id, features``: the shingle sets of the documents in ``pairs``."""
+
+    def sets_of(texts: Texts) -> dict[str, object]:
+        features, offsets = shingle_sets(texts, words)
+        return {"features": pa.Array.from_buffers(pa.binary(), len(texts), [
+            None, pa.py_buffer((offsets * 8).astype(np.int32)), pa.py_buffer(features)])}
+
+    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared")
+    return materialize(map_texts(docs.join(ids, "id"), "text", ["id"], "features binary", sets_of, lower=True), "features")
+
+
 def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5,
                    percent: int = 80) -> DataFrame:
     """Group texts that reach each other through similar pairs.
@@ -312,13 +338,6 @@ def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", word
             .select("signature", F.col("rep").alias("id"), "size", "sketch").distinct())
     rows = materialize(rows, "sharers")
 
-    def features_of(texts: Texts) -> dict[str, object]:
-        features, offsets = shingle_sets(texts, words)
-        return {"features": pa.Array.from_buffers(pa.binary(), len(texts), [
-            None, pa.py_buffer((offsets * 8).astype(np.int32)), pa.py_buffer(features)])}
-
-    compared = docs.join(rows.select("id").distinct(), "id")
-    features = materialize(map_texts(compared, "text", ["id"], "features binary", features_of, lower=True), "features")
     links, groups = None, None
     for every in (False, False, True):
         if groups is None:
@@ -328,7 +347,8 @@ def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", word
             unsettled = grouped.groupBy("signature").agg(F.min("grp").alias("x"), F.max("grp").alias("y")).where("x < y")
             open_rows = grouped.join(unsettled, "signature", "left_semi")
         pairs = _close_pairs(open_rows.select("signature", "id", "grp", "size", "sketch"), percent, every)
-        found = materialize(_linked(pairs, features, percent), "links")
+        pairs = materialize(pairs, "pairs")  # a known size lets the planner send few pairs to the sets, not the reverse
+        found = materialize(_linked(pairs, _features_of(docs, pairs, words), percent), "links")
         links = found if links is None else links.unionByName(found)
         groups = components(links)
     named = classes.join(groups, classes["rep"] == groups["id"], "left").select(
