@@ -133,6 +133,23 @@ def signatures(features: np.ndarray, offsets: np.ndarray, bands: Bands) -> tuple
     return rows[owner[use]], mixed(sums[use] ^ mixed(tag[use] * np.uint64(0x9FB21C651E98DF25)))
 
 
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """The lower six bytes of each value: all of a shingle, and enough of a signature."""
+    return np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8)[:, :6])
+
+
+def _wide(data: bytes) -> np.ndarray:
+    """Values from their lower six bytes."""
+    out = np.zeros((len(data) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return out.view(np.uint64).ravel()
+
+
+def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Byte strings that lie one after another in ``data``."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+
+
 def _shared_signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Signatures that two or more sets hold, with an id of each: ``signature, id``.
 
@@ -151,11 +168,11 @@ def _shared_signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
             order = np.argsort(shard, kind="stable")
             packed, counts = packed[order], np.bincount(shard, minlength=shards)
             some = np.flatnonzero(counts)
-            ends = np.append(0, np.cumsum(counts[some])) * 16
-            data = pa.Array.from_buffers(pa.binary(), len(some), [
-                None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(packed))])
+            ends = np.append(0, np.cumsum(counts[some]))
             held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(some), data], ["shard", "packed"])
+            return pa.RecordBatch.from_arrays(
+                [pa.array(some), _binary(_narrow(packed[:, 0]), 6 * ends), _binary(np.ascontiguousarray(packed[:, 1]), 8 * ends)],
+                ["shard", "signatures", "ids"])
 
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
@@ -175,20 +192,21 @@ def _shared_signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
             yield flush()
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = [np.frombuffer(x, np.uint64) for b in batches for x in b.column(1).to_pylist()]
-        if not got:
+        found, ids = [], []
+        for batch in batches:
+            found += [_wide(x) for x in batch.column(1).to_pylist()]
+            ids += [np.frombuffer(x, np.int64) for x in batch.column(2).to_pylist()]
+        if not found:
             return
-        rows = np.concatenate(got).reshape(-1, 2)
-        order = np.argsort(rows[:, 0], kind="stable")
-        ordered = rows[order, 0]
-        same = ordered[1:] == ordered[:-1]
-        shared = np.append(same, False) | np.append(False, same)
-        kept = rows[order[shared]].view(np.int64)
+        signature, id_of = np.concatenate(found), np.concatenate(ids)
+        order = np.argsort(signature, kind="stable")
+        same = signature[order][1:] == signature[order][:-1]
+        kept = order[np.append(same, False) | np.append(False, same)]
         for at in range(0, len(kept), 100_000):
             part = kept[at : at + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part[:, 0]), pa.array(part[:, 1])], ["signature", "id"])
+            yield pa.RecordBatch.from_arrays([pa.array(signature[part].view(np.int64)), pa.array(id_of[part])], ["signature", "id"])
 
-    packed = docs.select("id", "text").mapInArrow(send, "shard long, packed binary")
+    packed = docs.select("id", "text").mapInArrow(send, "shard long, signatures binary, ids binary")
     return packed.repartition(shards, "shard").mapInArrow(receive, "signature long, id long")
 
 
@@ -280,8 +298,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keys, sizes = [], []
                 for column in (2, 3):
                     raw = batch.column(column).to_pylist()
-                    size = np.array([len(x) // 8 for x in raw])
-                    keys.append(np.frombuffer(b"".join(raw), np.uint64)
+                    size = np.array([len(x) // 6 for x in raw])
+                    keys.append(_wide(b"".join(raw))
                                 | (np.repeat(np.arange(len(raw)), size).astype(np.uint64) << np.uint64(FEATURE_BITS)))
                     sizes.append(size)
                 merged = np.sort(np.concatenate(keys))
@@ -300,8 +318,7 @@ def _features_of(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
 
     def sets_of(texts: Texts) -> dict[str, object]:
         features, offsets = shingle_sets(texts, words)
-        return {"features": pa.Array.from_buffers(pa.binary(), len(texts), [
-            None, pa.py_buffer((offsets * 8).astype(np.int32)), pa.py_buffer(features)])}
+        return {"features": _binary(_narrow(features), 6 * offsets)}
 
     ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared")
     return materialize(map_texts(docs.join(ids, "id"), "text", ["id"], "features binary", sets_of, lower=True), "features")

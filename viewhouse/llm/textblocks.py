@@ -85,6 +85,8 @@ class Texts:
 
     def lines(self) -> tuple[np.ndarray, np.ndarray]:
         """Starts and ends of the lines (split at newlines) of every non-empty row."""
+        if not len(self.data):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         breaks = np.flatnonzero(self.data == 10)
         rows = np.unique(self.offsets[:-1][np.diff(self.offsets) > 0])
         starts = np.union1d(rows, breaks + 1)

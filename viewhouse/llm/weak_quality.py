@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewhouse.llm.rule_ledger import MEASURES, same_as_before
@@ -76,8 +76,8 @@ def fit_labellers(counts: dict[str, int], rounds: int = 200) -> LabelModel:
     """
     patterns = sorted(counts)
     n = np.array([counts[p] for p in patterns], float)
-    bad = np.array([[c == "-" for c in p] for p in patterns], float).reshape(len(patterns), -1)
-    voted = np.array([[c != "0" for c in p] for p in patterns], float).reshape(len(patterns), -1)
+    bad = np.array([[c == "-" for c in p] for p in patterns], float).reshape(len(patterns), len(LABELLERS))
+    voted = np.array([[c != "0" for c in p] for p in patterns], float).reshape(len(patterns), len(LABELLERS))
     good = np.where(bad.any(axis=1), 0.1, 0.95) if len(patterns) else np.zeros(0)
     share, on_bad, on_good = 0.5, np.full(len(LABELLERS), 0.5), np.full(len(LABELLERS), 0.01)
     for _ in range(rounds if len(patterns) else 0):
@@ -160,12 +160,14 @@ def classify(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
     voted = votes(docs.select(F.col(text).alias("text")).withColumn("pick", F.xxhash64("text")), ["pick"])
     counts = {r["votes"]: r["count"] for r in voted.groupBy("votes").count().collect()}  # at most 3 ** labellers
     model = fit_labellers(counts)
-    share = min(1.0, TRAINING_ROWS / max(sum(counts.values()), 1))
-    chosen: Column = F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = votes(docs.where(chosen & F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(text).alias("body")), ["body"])
-    posterior = F.create_map(*[F.lit(x) for item in model.posteriors.items() for x in item]) if counts else F.lit(None)
-    sample = sample.dropDuplicates(["body"]).select(F.col("body").alias("text"), posterior[F.col("votes")].alias("good"))
-    weights = train_scorer(sample) if counts else np.zeros(FEATURES + 1)
+    weights = np.zeros(FEATURES + 1)
+    if counts:
+        share = min(1.0, TRAINING_ROWS / sum(counts.values()))
+        chosen = F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1_000_000)
+        sample = docs.where(chosen & F.col(text).isNotNull()).select(F.col(text).alias("text")).distinct()
+        good = F.create_map(*[F.lit(x) for item in model.posteriors.items() for x in item])
+        sample = votes(sample.withColumn("body", F.col("text")), ["body"])
+        weights = train_scorer(sample.select(F.col("body").alias("text"), good[F.col("votes")].alias("good")))
 
     def score(texts: Texts) -> dict[str, object]:
         words, found = _features(texts)
