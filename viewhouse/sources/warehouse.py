@@ -12,8 +12,9 @@ Spark's own commit protocol:
 * ``replace_partitions`` rewrites the partitions present in its input;
 * ``overwrite`` rewrites a whole table.  Its input usually reads the same
   table, so it is first written once under the cluster's shared checkpoint
-  folder and the table is rewritten from that copy; Spark would otherwise
-  delete the files it is about to read.
+  folder and the table is rewritten from that copy.  A partitioned table keeps
+  its old rows until the new ones are complete; the small unpartitioned ones
+  can be restored from the copy.
 
 A warehouse may be given a ``seed`` folder of source tables: a table not yet
 written under ``root`` is read from the seed, and the first partial write
@@ -22,7 +23,7 @@ imports the seed rows once, leaving the seed itself untouched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 from pyspark.errors import AnalysisException
@@ -157,13 +158,10 @@ class Warehouse:
         """Delete the rows whose key occurs in ``rows`` (or ``deleted``), then insert ``rows``.
 
         ``rows`` is computed once.  Only partitions that receive new rows are
-        rewritten; their old rows are found through a semi-join on the
-        partition columns, which lets Spark prune every other partition at
-        the scan.  Key columns compare NULL-safely.  Running it twice with
-        the same ``rows`` leaves the table as after the first run.  A
-        partition left with no rows at all keeps its old files (Spark
-        rewrites only partitions it writes to), so readers that must not see
-        deleted keys filter through their own index of live keys.
+        rewritten; a filter on their literal values prunes every other
+        partition at the scan.  Key and partition columns compare NULL-safely.
+        Running it twice with the same ``rows`` leaves the table as after the
+        first run, and a partition left with no rows is emptied.
         """
         parts = self._partitions(name)
         if not parts:
@@ -177,16 +175,49 @@ class Warehouse:
             return
         replaced = fresh.select(*keys)
         touched = fresh.select(*parts)
+        everywhere = False
         if deleted is not None:
             replaced = replaced.unionByName(deleted.select(*keys))
-            if all(p in deleted.columns for p in parts):
+            everywhere = not all(p in deleted.columns for p in parts)
+            if not everywhere:
                 touched = touched.unionByName(deleted.select(*parts))
-        replaced, touched = replaced.distinct(), touched.distinct()
-        old = stored.join(touched, parts, "left_semi")
+        if everywhere:
+            touched = stored.select(*parts)
+        touched = [tuple(row) for row in touched.distinct().collect()]  # a few months
+        old = stored.where(self._in_partitions(parts, touched))
+        replaced = replaced.distinct()
         kept = old.join(replaced, [old[k].eqNullSafe(replaced[k]) for k in keys], "left_anti")
-        (self._sorted(name, kept.unionByName(fresh)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
+        self._swap_partitions(name, kept.unionByName(fresh), touched)
+
+    @staticmethod
+    def _in_partitions(parts: list[str], values: list[tuple]) -> Column:
+        """A filter on literal partition values, NULL among them, that prunes the scan."""
+        found = F.lit(False)
+        for value in values:
+            same = F.lit(True)
+            for part, own in zip(parts, value):
+                same = same & (F.col(part).isNull() if own is None else F.col(part) == F.lit(own))
+            found = found | same
+        return found
+
+    def _swap_partitions(self, name: str, rows: DataFrame, touched: list[tuple]) -> None:
+        """Put ``rows`` in place of the touched partitions.
+
+        The new files are complete before Spark's commit puts them in place, so a
+        failed write keeps the old rows.  Partitions that get no row any more are
+        then emptied.
+        """
+        parts = self._partitions(name)
+        rows = materialize(rows, f"swap-{name}")
+        (self._sorted(name, rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.path(name)))
+        filled = {tuple(row) for row in rows.select(*parts).distinct().collect()}
+        nothing = rows.drop(*parts).limit(0)
+        for value in touched:
+            if value not in filled:
+                folder = "/".join(f"{part}={'__HIVE_DEFAULT_PARTITION__' if own is None else own}"
+                                  for part, own in zip(parts, value))
+                nothing.write.mode("overwrite").parquet(f"{self.path(name)}/{folder}")
 
     def _replace_unpartitioned(self, name: str, rows: DataFrame, keys: list[str],
                                deleted: DataFrame | None) -> None:
@@ -200,6 +231,12 @@ class Warehouse:
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace a whole table; safe when ``df`` reads the table itself."""
+        parts = self._partitions(name)
+        stored = self._read_stored(name, layout=True)
+        if parts and stored is not None:
+            touched = [tuple(row) for row in stored.select(*parts).distinct().collect()]
+            self._swap_partitions(name, self._laid_out(name, df), touched)
+            return
         stable = materialize(self._laid_out(name, df), f"rewrite-{name}")
         (self._sorted(name, stable).write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy(*self._partitions(name)).parquet(self.path(name)))
+         .partitionBy(*parts).parquet(self.path(name)))
