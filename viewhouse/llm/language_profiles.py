@@ -97,7 +97,7 @@ def _profile_vectors(counts: np.ndarray, seed: int = 11) -> np.ndarray:
         bound = (first[a] * second).astype(np.float32)  # symbols x dimensions
         for k, profile in enumerate(profiles):
             products[a, :, :, k] = (bound * profile) @ signs.T.astype(np.float32)
-    return products.reshape(-1, len(counts))
+    return products.reshape(SYMBOLS**3, len(counts))
 
 
 def learn_profiles(docs: DataFrame, text: str = "text", language: str = "lang") -> LanguageProfiles:
