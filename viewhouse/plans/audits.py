@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewhouse.operators import fetches, integrity, intervals, lake
 from viewhouse.plans.common import prepare
-from viewhouse.sources.tables import read_table, read_tables
+from viewhouse.sources.tables import read_table, read_tables, table_path
 
 # Windows count as finished when they end on or before this day.
 BACKFILL_UNTIL = dt.date(2026, 1, 5)
@@ -65,6 +66,21 @@ def failed_windows(spark: SparkSession, root: str) -> DataFrame:
     return intervals.failed_windows(read_table(spark, root, "load_log"))
 
 
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected requests per reason, project and month over all ingest runs.
+
+    Rows that were written twice count once; a missing reason is a group of its own.
+    """
+    prepare(spark)
+    tries = spark.read.parquet(table_path(root, "ingest_quarantine")).select(
+        "run_id", "project", "page", "window_start", "reason", "quarantined_at").distinct()
+    month = F.trunc("window_start", "MM").alias("month")
+    return tries.groupBy("reason", "project", month).agg(
+        F.count_distinct("page", "window_start").alias("requests"), F.count_distinct("run_id").alias("runs"),
+        F.count("*").alias("rejections"), F.min("quarantined_at").alias("first_quarantined_at"),
+        F.max("quarantined_at").alias("last_quarantined_at"))
+
+
 def read_lake_window(spark: SparkSession, root: str, project: str | None = None,
                      page: str | None = None, window_start=None) -> DataFrame:
     """Rows of one lake page window (default: the smallest key); missing is an error."""
@@ -285,6 +301,13 @@ FROM load_log GROUP BY 1, 2, 3, 4
 HAVING arg_max(state, (finished_at, run_id)) = 'failed'
 """
 
+QUARANTINE_SUMMARY_SQL = """
+SELECT reason, project, date_trunc('month', window_start)::DATE AS month,
+       count(DISTINCT (page, window_start)) AS requests, count(DISTINCT run_id) AS runs, count(*) AS rejections,
+       min(quarantined_at) AS first_quarantined_at, max(quarantined_at) AS last_quarantined_at
+FROM (SELECT DISTINCT * FROM ingest_quarantine) GROUP BY ALL
+"""
+
 SMALLEST_LAKE_WINDOW_SQL = """
 SELECT * FROM raw_views WHERE (project, page, window_start) = (
     SELECT (project, page, window_start) FROM raw_views
