@@ -210,19 +210,31 @@ def _shared_signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return packed.repartition(shards, "shard").mapInArrow(receive, "signature long, id long")
 
 
+def _one_per_holders(shared: DataFrame) -> DataFrame:
+    """Keep one signature of those that the same sets hold: ``signature, times, id``.
+
+    ``shared``: distinct ``signature, id``.  ``times`` counts the signatures that
+    the kept one stands for.  Signatures of a single set go.
+    """
+    holders = shared.groupBy("signature").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"))
+    kept = holders.where("n > 1").groupBy("n", "x", "y").agg(F.min("signature").alias("signature"), F.count("*").alias("times"))
+    return shared.join(materialize(kept.select("signature", "times"), "signatures"), "signature")
+
+
 def _close_pairs(rows: DataFrame, percent: int, every: bool) -> DataFrame:
     """Pairs of sharers in different groups whose sketches allow a link.
 
-    ``rows``: signature, id, grp, size, sketch.  With ``every``, all such pairs that
-    share as many signatures as similar sets must; else each set looks at some
-    sharers and names the closest.
+    ``rows``: signature, times (signatures that it stands for), id, grp, size, sketch.
+    With ``every``, all such pairs that share as many signatures as similar sets
+    must; else each set looks at some sharers and names the closest.
     """
 
     bands, names_out = Bands(percent), ["a", "b", "n", "least"]
 
     def pairs_of(table: pa.Table) -> pa.RecordBatch:
-        names = ("signature", "grp", "id", "size")
-        signature, grp, ids, size = (table[c].to_numpy() for c in names)
+        names = ("signature", "times", "grp", "id", "size")
+        signature, times, grp, ids, size = (table[c].to_numpy() for c in names)
         sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS)
         n = len(ids)
         changes = np.flatnonzero(signature[1:] != signature[:-1]) + 1
@@ -250,14 +262,16 @@ def _close_pairs(rows: DataFrame, percent: int, every: bool) -> DataFrame:
             apart = np.bitwise_count(sketch[left] ^ sketch[right]).sum(axis=1, dtype=np.int64)
             near = apart <= most_different(both, percent)
             larger = np.maximum(size[left[near]], size[right[near]])
-            found.append(np.stack([ids[left[near]], ids[right[near]], apart[near],
+            found.append(np.stack([ids[left[near]], ids[right[near]], apart[near], times[left[near]],
                                    bands.shared[np.searchsorted(bands.highs, larger)]]))
-        a, b, apart, least = np.concatenate(found, axis=1) if found else np.zeros((4, 0), np.int64)
+        a, b, apart, n_shared, least = np.concatenate(found, axis=1) if found else np.zeros((5, 0), np.int64)
         if every:
             keys = np.stack([np.minimum(a, b), np.maximum(a, b)])
-            (low, high), first, times = np.unique(keys, axis=1, return_index=True, return_counts=True) \
+            (low, high), first, pair = np.unique(keys, axis=1, return_index=True, return_inverse=True) \
                 if len(a) else (keys, a, a)
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in (low, high, times, least[first])], names_out)
+            total = np.zeros(len(low), np.int64)
+            np.add.at(total, pair.ravel(), n_shared)
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in (low, high, total, least[first])], names_out)
         a, b, apart = np.append(a, b), np.append(b, a), np.append(apart, apart)
         order = np.lexsort((b, apart, a))
         closest = order[np.append(True, a[order][1:] != a[order][:-1])] if len(a) else order
@@ -351,9 +365,10 @@ def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", word
         F.min("id").alias("rep"), F.min("sketch").alias("sketch"))
     classes = materialize(classes, "classes")
     shared = _shared_signatures(docs, words, percent)
-    rows = (shared.join(sets.select("id", "key", "size"), "id").join(classes, ["key", "size"])
-            .select("signature", F.col("rep").alias("id"), "size", "sketch").distinct())
-    rows = materialize(rows, "sharers")
+    shared = (shared.join(sets.select("id", "key", "size"), "id").join(classes.drop("sketch"), ["key", "size"])
+              .select("signature", F.col("rep").alias("id")).distinct())
+    rows = _one_per_holders(materialize(shared, "sharers"))
+    rows = materialize(rows.join(classes.select(F.col("rep").alias("id"), "size", "sketch"), "id"), "held")
 
     links, groups = None, None
     for every in (False, False, True):
@@ -363,7 +378,7 @@ def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", word
             grouped = rows.join(groups, "id", "left").withColumn("grp", F.coalesce("component", "id"))
             unsettled = grouped.groupBy("signature").agg(F.min("grp").alias("x"), F.max("grp").alias("y")).where("x < y")
             open_rows = grouped.join(unsettled, "signature", "left_semi")
-        pairs = _close_pairs(open_rows.select("signature", "id", "grp", "size", "sketch"), percent, every)
+        pairs = _close_pairs(open_rows.select("signature", "times", "id", "grp", "size", "sketch"), percent, every)
         pairs = materialize(pairs, "pairs")  # a known size lets the planner send few pairs to the sets, not the reverse
         found = materialize(_linked(pairs, _features_of(docs, pairs, words), percent), "links")
         links = found if links is None else links.unionByName(found)
