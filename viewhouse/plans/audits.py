@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewhouse.operators import fetches, integrity, intervals, lake
-from viewhouse.plans.common import prepare
-from viewhouse.sources.tables import read_table, read_tables, table_path
+from viewhouse.plans.common import prepare, tables_of
+from viewhouse.sources.tables import table_path
+from viewhouse.sources.warehouse import Warehouse
 
 # Windows count as finished when they end on or before this day.
 BACKFILL_UNTIL = dt.date(2026, 1, 5)
@@ -18,52 +19,55 @@ MART_FIRST = dt.date(2025, 5, 1)
 MART_LAST = dt.date(2025, 12, 31)
 
 
-def latest_fetch_per_request(spark: SparkSession, root: str) -> DataFrame:
+def latest_fetch_per_request(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The attempt that counts per request and channel, with its retry history."""
     prepare(spark)
-    return fetches.latest_fetch_summary(read_table(spark, root, "api_responses"))
+    return fetches.latest_fetch_summary(*tables_of(spark, root, warehouse, "api_responses"))
 
 
-def invalid_api_documents(spark: SparkSession, root: str) -> DataFrame:
+def invalid_api_documents(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every unusable fetch attempt with the first rule it breaks."""
     prepare(spark)
-    return fetches.invalid_documents(read_table(spark, root, "api_responses"))
+    return fetches.invalid_documents(*tables_of(spark, root, warehouse, "api_responses"))
 
 
-def parse_api_documents(spark: SparkSession, root: str) -> DataFrame:
+def parse_api_documents(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """One row per item of every successful, well-formed document."""
     prepare(spark)
-    return fetches.document_items(read_table(spark, root, "api_responses"))
+    return fetches.document_items(*tables_of(spark, root, warehouse, "api_responses"))
 
 
-def build_request_keys(spark: SparkSession, root: str, until=REQUESTS_UNTIL) -> DataFrame:
+def build_request_keys(spark: SparkSession, root: str, until=REQUESTS_UNTIL,
+                       warehouse: Warehouse | None = None) -> DataFrame:
     """Request path and lake key per tracked page, channel and finished month."""
     prepare(spark)
-    return intervals.request_keys(read_table(spark, root, "watchlist"), until)
+    return intervals.request_keys(*tables_of(spark, root, warehouse, "watchlist"), until)
 
 
-def backfill_pending_ingest(spark: SparkSession, root: str, until=BACKFILL_UNTIL) -> DataFrame:
+def backfill_pending_ingest(spark: SparkSession, root: str, until=BACKFILL_UNTIL,
+                            warehouse: Warehouse | None = None) -> DataFrame:
     """Tracked page windows still waiting for a successful ingest."""
     prepare(spark)
-    return intervals.pending_ingest(*read_tables(spark, root, "watchlist", "load_log"), until)
+    return intervals.pending_ingest(*tables_of(spark, root, warehouse, "watchlist", "load_log"), until)
 
 
-def load_ready_windows(spark: SparkSession, root: str) -> DataFrame:
+def load_ready_windows(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Page windows ingested but not yet loaded."""
     prepare(spark)
-    return intervals.ready_to_load(read_table(spark, root, "load_log"))
+    return intervals.ready_to_load(*tables_of(spark, root, warehouse, "load_log"))
 
 
-def upstream_ready(spark: SparkSession, root: str, first=MART_FIRST, last=MART_LAST) -> DataFrame:
+def upstream_ready(spark: SparkSession, root: str, first=MART_FIRST, last=MART_LAST,
+                   warehouse: Warehouse | None = None) -> DataFrame:
     """Daily runs whose day lies inside a successfully loaded window."""
     prepare(spark)
-    return intervals.ready_days(read_table(spark, root, "load_log"), first, last)
+    return intervals.ready_days(*tables_of(spark, root, warehouse, "load_log"), first, last)
 
 
-def failed_windows(spark: SparkSession, root: str) -> DataFrame:
+def failed_windows(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Page windows whose latest attempt failed."""
     prepare(spark)
-    return intervals.failed_windows(read_table(spark, root, "load_log"))
+    return intervals.failed_windows(*tables_of(spark, root, warehouse, "load_log"))
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -82,10 +86,11 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_lake_window(spark: SparkSession, root: str, project: str | None = None,
-                     page: str | None = None, window_start=None) -> DataFrame:
+                     page: str | None = None, window_start=None,
+                     warehouse: Warehouse | None = None) -> DataFrame:
     """Rows of one lake page window (default: the smallest key); missing is an error."""
     prepare(spark)
-    raw = read_table(spark, root, "raw_views")
+    (raw,) = tables_of(spark, root, warehouse, "raw_views")
     if project is None or page is None or window_start is None:
         first = raw.select("project", "page", "window_start").orderBy(
             "project", "page", "window_start").first()
@@ -98,72 +103,72 @@ def read_lake_window(spark: SparkSession, root: str, project: str | None = None,
     return rows
 
 
-def lake_partition_inventory(spark: SparkSession, root: str) -> DataFrame:
+def lake_partition_inventory(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every lake page window with counts, span, gaps and load state."""
     prepare(spark)
-    return lake.partition_inventory(*read_tables(spark, root, "raw_views", "load_log"))
+    return lake.partition_inventory(*tables_of(spark, root, warehouse, "raw_views", "load_log"))
 
 
-def lake_fact_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+def lake_fact_reconciliation(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Lake rows against fact rows per page and day."""
     prepare(spark)
-    return lake.reconciliation(*read_tables(spark, root, "raw_views", "page_views", "wiki_pages",
+    return lake.reconciliation(*tables_of(spark, root, warehouse, "raw_views", "page_views", "wiki_pages",
                                             "wiki_projects"))
 
 
-def unresolved_lake_pages(spark: SparkSession, root: str) -> DataFrame:
+def unresolved_lake_pages(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Lake pages the dimensions do not know yet."""
     prepare(spark)
-    return lake.unresolved_pages(*read_tables(spark, root, "raw_views", "wiki_pages", "wiki_projects"))
+    return lake.unresolved_pages(*tables_of(spark, root, warehouse, "raw_views", "wiki_pages", "wiki_projects"))
 
 
-def load_completeness(spark: SparkSession, root: str) -> DataFrame:
+def load_completeness(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Loaded windows: expected days against days in the fact table."""
     prepare(spark)
-    return lake.load_completeness(*read_tables(spark, root, "load_log", "page_views", "wiki_pages",
+    return lake.load_completeness(*tables_of(spark, root, warehouse, "load_log", "page_views", "wiki_pages",
                                                "wiki_projects"))
 
 
-def watchlist_name_issues(spark: SparkSession, root: str) -> DataFrame:
+def watchlist_name_issues(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Tracking requests whose names are missing or not canonical."""
     prepare(spark)
-    return lake.watchlist_name_issues(*read_tables(spark, root, "watchlist", "wiki_projects"))
+    return lake.watchlist_name_issues(*tables_of(spark, root, warehouse, "watchlist", "wiki_projects"))
 
 
-def check_unique_projects(spark: SparkSession, root: str) -> DataFrame:
+def check_unique_projects(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Key violations in the project dimension."""
     prepare(spark)
-    return integrity.project_key_violations(read_table(spark, root, "wiki_projects"))
+    return integrity.project_key_violations(*tables_of(spark, root, warehouse, "wiki_projects"))
 
 
-def check_unique_pages(spark: SparkSession, root: str) -> DataFrame:
+def check_unique_pages(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Key violations in the page dimension."""
     prepare(spark)
-    return integrity.page_key_violations(read_table(spark, root, "wiki_pages"))
+    return integrity.page_key_violations(*tables_of(spark, root, warehouse, "wiki_pages"))
 
 
-def check_foreign_key_pages(spark: SparkSession, root: str) -> DataFrame:
+def check_foreign_key_pages(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Pages pointing at no project."""
     prepare(spark)
-    return integrity.pages_without_project(*read_tables(spark, root, "wiki_pages", "wiki_projects"))
+    return integrity.pages_without_project(*tables_of(spark, root, warehouse, "wiki_pages", "wiki_projects"))
 
 
-def check_foreign_key_facts(spark: SparkSession, root: str) -> DataFrame:
+def check_foreign_key_facts(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Fact rows pointing at no page, per missing id."""
     prepare(spark)
-    return integrity.missing_page_summary(*read_tables(spark, root, "page_views", "wiki_pages"))
+    return integrity.missing_page_summary(*tables_of(spark, root, warehouse, "page_views", "wiki_pages"))
 
 
-def fact_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+def fact_key_conflicts(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Page-day keys held by more than one fact row."""
     prepare(spark)
-    return integrity.fact_key_conflicts(read_table(spark, root, "page_views"))
+    return integrity.fact_key_conflicts(*tables_of(spark, root, warehouse, "page_views"))
 
 
-def request_verdicts(spark: SparkSession, root: str) -> DataFrame:
+def request_verdicts(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Per fetched request: accepted, or the first reason it is rejected."""
     prepare(spark)
-    return fetches.request_verdicts(read_table(spark, root, "api_responses"))
+    return fetches.request_verdicts(*tables_of(spark, root, warehouse, "api_responses"))
 
 
 # ---------------------------------------------------------------------------

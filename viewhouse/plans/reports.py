@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from viewhouse.operators import correlation, traffic
-from viewhouse.plans.common import prepare
-from viewhouse.sources.tables import read_tables
+from viewhouse.plans.common import prepare, tables_of
+from viewhouse.sources.warehouse import Warehouse
 
 REPORT_START = dt.date(2020, 1, 1)
 REPORT_END = dt.date(2026, 1, 1)
@@ -22,48 +22,42 @@ SERIES_START = dt.date(2024, 1, 1)
 SERIES_END = dt.date(2024, 12, 31)
 
 
-def _busiest(spark: SparkSession, root: str, count: int):
-    views, pages, projects = read_tables(spark, root, "page_views", "wiki_pages", "wiki_projects")
-    top = correlation.busiest_pages(views, pages, projects, count).collect()
-    return views, pages, projects, top
-
-
-def _pair(top) -> tuple[str, str, str, str]:
-    if len(top) < 2:
-        # fewer than two pages with facts: name nothing, so the report is empty
-        return ("", "", "", "")
-    return (top[0]["project_name"], top[0]["page_name"],
-            top[1]["project_name"], top[1]["page_name"])
+def _busiest_pair(views: DataFrame, pages: DataFrame, projects: DataFrame) -> tuple[str, str, str, str] | None:
+    """Project and page names of the two busiest pages; None if there are no two, or one has no name."""
+    top = correlation.busiest_pages(views, pages, projects, 2).collect()
+    names = tuple(name for row in top for name in (row["project_name"], row["page_name"]))
+    return names if len(names) == 4 and None not in names else None
 
 
 def rank_correlation_report(spark: SparkSession, root: str, subperiod: str = "week",
                             period: str = "quarter", start=REPORT_START,
-                            end=REPORT_END, pages: tuple[str, str, str, str] | None = None
-                            ) -> DataFrame:
+                            end=REPORT_END, pages: tuple[str, str, str, str] | None = None,
+                            warehouse: Warehouse | None = None) -> DataFrame:
     """Rank correlation of two pages per period (the flagship report)."""
     prepare(spark)
-    views, wiki_pages, projects, top = _busiest(spark, root, 2)
-    p1, g1, p2, g2 = pages or _pair(top)
-    return correlation.rank_correlation_report(views, wiki_pages, projects, p1, g1, p2, g2,
-                                               start, end, subperiod, period)
+    tables = tables_of(spark, root, warehouse, "page_views", "wiki_pages", "wiki_projects")
+    pair = pages or _busiest_pair(*tables)
+    report = correlation.rank_correlation_report(*tables, *(pair or ("", "", "", "")), start, end, subperiod, period)
+    return report if pair else report.limit(0)
 
 
 def pearson_correlation_by_period(spark: SparkSession, root: str, subperiod: str = "week",
                                   period: str = "quarter", start=REPORT_START,
-                                  end=REPORT_END) -> DataFrame:
+                                  end=REPORT_END, warehouse: Warehouse | None = None) -> DataFrame:
     """Value (not rank) correlation of the two busiest pages per period."""
     prepare(spark)
-    views, wiki_pages, projects, top = _busiest(spark, root, 2)
-    p1, g1, p2, g2 = _pair(top)
-    return correlation.pearson_by_period(views, wiki_pages, projects, p1, g1, p2, g2,
-                                         start, end, subperiod, period)
+    tables = tables_of(spark, root, warehouse, "page_views", "wiki_pages", "wiki_projects")
+    pair = _busiest_pair(*tables)
+    report = correlation.pearson_by_period(*tables, *(pair or ("", "", "", "")), start, end, subperiod, period)
+    return report if pair else report.limit(0)
 
 
 def rank_correlation_many_pairs(spark: SparkSession, root: str, subperiod: str = "week",
-                                period: str = "quarter") -> DataFrame:
+                                period: str = "quarter", warehouse: Warehouse | None = None) -> DataFrame:
     """The rank report of the busiest page against every other page."""
     prepare(spark)
-    views, wiki_pages, projects, top = _busiest(spark, root, 1)
+    views, wiki_pages, projects = tables_of(spark, root, warehouse, "page_views", "wiki_pages", "wiki_projects")
+    top = correlation.busiest_pages(views, wiki_pages, projects, 1).collect()
     if not top:
         return correlation.rank_correlation_against(views, wiki_pages, -1, None, None,
                                                     subperiod, period).limit(0)
@@ -73,82 +67,86 @@ def rank_correlation_many_pairs(spark: SparkSession, root: str, subperiod: str =
                                                 subperiod, period)
 
 
-def subperiod_totals(spark: SparkSession, root: str) -> DataFrame:
+def subperiod_totals(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every page's weekly totals within quarters."""
     prepare(spark)
-    (views,) = read_tables(spark, root, "page_views")
+    (views,) = tables_of(spark, root, warehouse, "page_views")
     return correlation.subperiod_totals(views)
 
 
-def subperiod_ranks(spark: SparkSession, root: str) -> DataFrame:
+def subperiod_ranks(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every page's weekly totals ranked within their quarter."""
     prepare(spark)
-    (views,) = read_tables(spark, root, "page_views")
+    (views,) = tables_of(spark, root, warehouse, "page_views")
     return correlation.subperiod_ranks(views)
 
 
-def period_starts(spark: SparkSession, root: str) -> DataFrame:
+def period_starts(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each fact date truncated to every calendar unit the report accepts."""
     prepare(spark)
-    (views,) = read_tables(spark, root, "page_views")
+    (views,) = tables_of(spark, root, warehouse, "page_views")
     return traffic.period_starts(views)
 
 
-def rank_pages_by_month(spark: SparkSession, root: str) -> DataFrame:
+def rank_pages_by_month(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Pages of each project ranked by monthly views."""
     prepare(spark)
-    return traffic.rank_pages_by_month(*read_tables(spark, root, "page_views", "wiki_pages",
+    return traffic.rank_pages_by_month(*tables_of(spark, root, warehouse, "page_views", "wiki_pages",
                                                     "wiki_projects"))
 
 
-def monthly_channel_totals(spark: SparkSession, root: str) -> DataFrame:
+def monthly_channel_totals(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Views per project, month and channel."""
     prepare(spark)
-    return traffic.monthly_channel_totals(*read_tables(spark, root, "page_views", "wiki_pages",
+    return traffic.monthly_channel_totals(*tables_of(spark, root, warehouse, "page_views", "wiki_pages",
                                                        "wiki_projects"))
 
 
-def project_daily_views(spark: SparkSession, root: str) -> DataFrame:
+def project_daily_views(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Views per project and day."""
     prepare(spark)
-    return traffic.project_daily_views(*read_tables(spark, root, "page_views", "wiki_pages",
+    return traffic.project_daily_views(*tables_of(spark, root, warehouse, "page_views", "wiki_pages",
                                                     "wiki_projects"))
 
 
-def channel_gaps(spark: SparkSession, root: str) -> DataFrame:
+def channel_gaps(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Per page and month, rows whose total is missing."""
     prepare(spark)
-    (views,) = read_tables(spark, root, "page_views")
+    (views,) = tables_of(spark, root, warehouse, "page_views")
     return traffic.channel_gaps(views)
 
 
-def missing_fact_days(spark: SparkSession, root: str) -> DataFrame:
+def missing_fact_days(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Days without a fact row inside each page's loaded history."""
     prepare(spark)
-    return traffic.missing_fact_days(*read_tables(spark, root, "page_views", "wiki_pages"))
+    return traffic.missing_fact_days(*tables_of(spark, root, warehouse, "page_views", "wiki_pages"))
 
 
 def page_series(spark: SparkSession, root: str, project_name: str | None = None,
-                page_name: str | None = None, start=SERIES_START, end=SERIES_END) -> DataFrame:
+                page_name: str | None = None, start=SERIES_START, end=SERIES_END,
+                warehouse: Warehouse | None = None) -> DataFrame:
     """One page's daily facts in a range (default: the busiest page, 2024)."""
     prepare(spark)
-    views, wiki_pages, projects, top = _busiest(spark, root, 1)
+    tables = tables_of(spark, root, warehouse, "page_views", "wiki_pages", "wiki_projects")
     if project_name is None or page_name is None:
-        project_name, page_name = (top[0]["project_name"], top[0]["page_name"]) if top else ("", "")
-    return traffic.page_series(views, wiki_pages, projects, project_name, page_name, start, end)
+        top = correlation.busiest_pages(*tables, 1).collect()
+        if not top or None in (top[0]["project_name"], top[0]["page_name"]):
+            return traffic.page_series(*tables, "", "", start, end).limit(0)
+        project_name, page_name = top[0]["project_name"], top[0]["page_name"]
+    return traffic.page_series(*tables, project_name, page_name, start, end)
 
 
-def mobile_share_by_month(spark: SparkSession, root: str) -> DataFrame:
+def mobile_share_by_month(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Share of views from mobile channels per project and month."""
     prepare(spark)
-    return traffic.mobile_share_by_month(*read_tables(spark, root, "page_views", "wiki_pages",
+    return traffic.mobile_share_by_month(*tables_of(spark, root, warehouse, "page_views", "wiki_pages",
                                                       "wiki_projects"))
 
 
-def weekly_view_changes(spark: SparkSession, root: str) -> DataFrame:
+def weekly_view_changes(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Week-over-week change of every page's views."""
     prepare(spark)
-    (views,) = read_tables(spark, root, "page_views")
+    (views,) = tables_of(spark, root, warehouse, "page_views")
     return traffic.weekly_view_changes(views)
 
 

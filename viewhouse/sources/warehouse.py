@@ -81,12 +81,17 @@ class Warehouse:
                 return None
             raise
 
-    def read(self, name: str) -> DataFrame:
-        """The current contents of ``name`` (stored copy, else the seed table)."""
+    def read(self, name: str, required: bool = False) -> DataFrame:
+        """The current contents of ``name`` (stored copy, else the seed table).
+
+        A table in neither place is empty, or an error if it is ``required``.
+        """
         df = self._read_stored(name)
         if df is None:
             df = self._read_seed(name)
         if df is None:
+            if required:
+                raise FileNotFoundError(f"table {name} is not in the warehouse {self.root}")
             df = self.spark.createDataFrame([], TABLES[name])
         return df
 
