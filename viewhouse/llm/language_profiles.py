@@ -1,11 +1,11 @@
 """Language identification with hyperdimensional profiles.
 
-Every letter has a random vector of signs.  A run of three letters is the
-product of their vectors, each rotated by its position; a text is the sum of its
-runs, and a language the sum of its texts.  The language is the one whose
-profile has the largest cosine with the text.  Since a text's vector is linear
-in its counts of runs, its product with a profile is looked up per run, and the
-high-dimensional vectors are only built once, for the profiles.
+Every letter of every script has a random vector of signs, made from its code
+point.  A run of three letters is the product of their vectors, each rotated by
+its position; a text is the sum of its runs, and a language the sum of its texts.
+The language is the one whose profile has the largest cosine with the text.
+Since a text's vector is linear in its counts of runs, its product with a profile
+is summed from those of its runs, and each run is multiplied once for many texts.
 """
 
 from __future__ import annotations
@@ -15,23 +15,27 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewhouse.llm.textblocks import Texts, map_texts, text_blocks
+from viewhouse.llm.textblocks import Texts, map_texts, mixed, text_blocks
 
 DIMENSIONS = 4096
-LETTERS = 62  # commonest letters of the training texts; the others share one vector
-GAP, OTHER = 0, LETTERS + 1
-SYMBOLS = LETTERS + 2
+WORDS = DIMENSIONS // 64  # signs are kept as bits: a product of signs is their exclusive or
+GAP = 0  # any stretch without letters
+LETTER_BITS = 21  # of a code point
+RUNS_AT_ONCE = 1024
+PROFILE_TASKS = 32  # tasks that sum profiles; each returns a vector per language
+REMEMBERED = 1 << 23  # products that a task keeps for later texts
 
 
 @lru_cache(1)
 def _letter_table() -> np.ndarray:
     """Lower-case form of every letter code point, 0 for anything else."""
     table = np.zeros(0x110000, np.uint32)
-    for code in range(0x32000):
+    for code in range(0x34000):
         char = chr(code)
         if char.isalpha():
             lower = char.lower()
@@ -47,27 +51,10 @@ def _letters(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return _letter_table()[codes], chars[texts.offsets]
 
 
-@dataclass(frozen=True)
-class LanguageProfiles:
-    """Languages, the alphabet of the profiles and each letter run's product with every profile."""
-
-    languages: tuple[str, ...]
-    alphabet: np.ndarray
-    products: np.ndarray
-
-    def runs(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Rows and codes of all letter runs, and which rows have a letter."""
-        letters, offsets = _letters(texts)
-        return _runs(letters, offsets, self.alphabet)
-
-
-def _runs(letters: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codes of three neighbouring symbols; any stretch without letters is one gap."""
+def _runs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows and codes of all runs of three neighbouring symbols, and which rows have a letter."""
+    symbols, offsets = _letters(texts)
     n = len(offsets) - 1
-    table = np.full(0x110000, OTHER, np.uint8)
-    table[0] = GAP
-    table[alphabet] = np.arange(1, len(alphabet) + 1)
-    symbols = table[letters]
     rows = np.repeat(np.arange(n), np.diff(offsets))
     has_letter = np.bincount(rows, weights=symbols != GAP, minlength=n) > 0
     keep = symbols != GAP
@@ -75,75 +62,81 @@ def _runs(letters: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray) -> tup
     symbols, rows = symbols[keep].astype(np.int64), rows[keep]
     if len(symbols) < 3:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), has_letter
-    codes = (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
+    codes = (symbols[:-2] << 2 * LETTER_BITS) | (symbols[1:-1] << LETTER_BITS) | symbols[2:]
     inside = rows[:-2] == rows[2:]
     return rows[:-2][inside], codes[inside], has_letter
 
 
-def _profile_vectors(counts: np.ndarray, seed: int = 11) -> np.ndarray:
-    """Each run's product with the profiles of languages whose run counts are given."""
-    signs = np.random.default_rng(seed).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
-    first, second = np.roll(signs, 2, axis=1), np.roll(signs, 1, axis=1)
-    counts = counts.reshape(len(counts), SYMBOLS, SYMBOLS, SYMBOLS).astype(np.float64)
-    profiles = np.zeros((len(counts), DIMENSIONS))
-    for a in range(SYMBOLS):
-        for b in range(SYMBOLS):
-            if counts[:, a, b].any():
-                profiles += (counts[:, a, b] @ signs) * (first[a] * second[b])
-    norms = np.linalg.norm(profiles, axis=1, keepdims=True)
-    profiles = (profiles / np.where(norms > 0, norms, 1)).astype(np.float32)
-    products = np.zeros((SYMBOLS, SYMBOLS, SYMBOLS, len(counts)), np.float32)
-    for a in range(SYMBOLS):
-        bound = (first[a] * second).astype(np.float32)  # symbols x dimensions
-        for k, profile in enumerate(profiles):
-            products[a, :, :, k] = (bound * profile) @ signs.T.astype(np.float32)
-    return products.reshape(SYMBOLS**3, len(counts))
+def _run_signs(codes: np.ndarray) -> np.ndarray:
+    """The vectors of some runs, one in each row."""
+    bits = np.zeros((len(codes), WORDS), np.uint64)
+    for place in range(3):
+        letters, which = np.unique((codes >> place * LETTER_BITS) & ((1 << LETTER_BITS) - 1), return_inverse=True)
+        cells = letters.astype(np.uint64)[:, None] * np.uint64(WORDS) + np.arange(1, WORDS + 1, dtype=np.uint64)
+        vectors = mixed(mixed(cells * np.uint64(0x9E3779B97F4A7C15)))
+        bits ^= np.roll(vectors, place, axis=1)[which]
+    return 1 - 2 * np.unpackbits(bits.view(np.uint8), axis=1).astype(np.float32)
+
+
+@dataclass(frozen=True)
+class LanguageProfiles:
+    """Languages and the vector of each, of length 1."""
+
+    languages: tuple[str, ...]
+    vectors: np.ndarray
+
+    def products(self, codes: np.ndarray) -> np.ndarray:
+        """Each run's product with every profile."""
+        parts = [_run_signs(codes[at : at + RUNS_AT_ONCE]) @ self.vectors.T for at in range(0, len(codes), RUNS_AT_ONCE)]
+        return np.concatenate([np.zeros((0, len(self.languages)), np.float32), *parts])
 
 
 def learn_profiles(docs: DataFrame, text: str = "text", language: str = "lang") -> LanguageProfiles:
     """Learn profiles from all rows that have a text and a language.
 
-    Letter and run counts are summed inside the tasks and then by key, so what
-    reaches the driver is bounded by the alphabet and the languages.
+    Counts of runs are summed by key and then turned into vectors by the tasks, so
+    what reaches the driver is one vector per language, whatever the alphabets.
     """
     known = docs.select(F.col(text).alias("text"), F.col(language).cast("string").alias("language")).dropna()
 
-    def count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0x110000, np.int64)
-        for batch in batches:
-            for _, _, texts in text_blocks(batch.column(0)):
-                found = np.bincount(_letters(texts)[0])
-                total[: len(found)] += found
-        total[0] = 0
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["letter", "n"])
-
-    letters = known.select("text").mapInArrow(count_letters, "letter long, n long").groupBy("letter").agg(F.sum("n").alias("n"))
-    common = letters.orderBy(F.desc("n"), "letter").limit(LETTERS).collect()
-    alphabet = np.array(sorted(r["letter"] for r in common), np.int64)
-
     def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
         for batch in batches:
             names = batch.column(1)
             for first, end, texts in text_blocks(batch.column(0)):
-                rows, codes, _ = _runs(*_letters(texts), alphabet)
+                rows, codes, _ = _runs(texts)
                 here = names.slice(first, end - first).dictionary_encode()
                 which = here.indices.to_numpy()[rows]
                 for k, name in enumerate(here.dictionary.to_pylist()):
-                    total = totals.setdefault(name, np.zeros(SYMBOLS**3, np.int64))
-                    total += np.bincount(codes[which == k], minlength=SYMBOLS**3)
-        for name, total in totals.items():
-            some = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([name] * len(some), pa.string()), pa.array(some), pa.array(total[some])], ["language", "run", "n"])
+                    some, times = np.unique(codes[which == k], return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([name] * len(some), pa.string()), pa.array(some), pa.array(times)], ["language", "run", "n"])
+
+    def add_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str, np.ndarray] = {}
+        for batch in batches:
+            codes, times = batch.column(1).to_numpy(), batch.column(2).to_numpy().astype(float)
+            here = batch.column(0).dictionary_encode()
+            which = here.indices.to_numpy()
+            for k, name in enumerate(here.dictionary.to_pylist()):
+                total = totals.setdefault(name, np.zeros(DIMENSIONS))
+                own = np.flatnonzero(which == k)
+                for at in range(0, len(own), RUNS_AT_ONCE):
+                    part = own[at : at + RUNS_AT_ONCE]
+                    total += times[part] @ _run_signs(codes[part]).astype(float)  # whole numbers: exact in any order
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(totals), pa.string()), pa.array([x.tobytes() for x in totals.values()], pa.binary())],
+            ["language", "vector"])
+
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        total = np.sum([np.frombuffer(x) for x in rows["vector"]], axis=0)
+        return pd.DataFrame({"language": rows["language"][:1], "vector": [total.tobytes()]})
 
     runs = known.mapInArrow(count_runs, "language string, run long, n long").groupBy("language", "run").agg(F.sum("n").alias("n"))
-    table = runs.toPandas()
-    languages = tuple(sorted(table["language"].unique()))
-    counts = np.zeros((len(languages), SYMBOLS**3))
-    counts[table["language"].map({x: i for i, x in enumerate(languages)}).to_numpy(int), table["run"].to_numpy(int)] = table["n"]
-    return LanguageProfiles(languages, alphabet, _profile_vectors(counts))
+    parts = runs.coalesce(PROFILE_TASKS).mapInArrow(add_vectors, "language string, vector binary")
+    found = sorted(parts.groupBy("language").applyInPandas(add_up, "language string, vector binary").collect())
+    vectors = np.array([np.frombuffer(r["vector"]) for r in found]).reshape(-1, DIMENSIONS)
+    norms = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return LanguageProfiles(tuple(r["language"] for r in found), (vectors / np.where(norms > 0, norms, 1)).astype(np.float32))
 
 
 def identify(docs: DataFrame, profiles: LanguageProfiles, keep: list[str], text: str = "text") -> DataFrame:
@@ -152,19 +145,36 @@ def identify(docs: DataFrame, profiles: LanguageProfiles, keep: list[str], text:
     ``und`` with score 0 where the text is null or has no letter, or nothing was learned.
     A text's own length uses that different runs have nearly orthogonal vectors.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(profiles)  # symbols cubed x languages floats
+    shared = docs.sparkSession.sparkContext.broadcast(profiles)  # a vector per language
+    known: list[np.ndarray] = []  # runs met so far, ascending, and their products
+
+    def products_of(runs: np.ndarray) -> np.ndarray:
+        if not known:
+            known[:] = runs, shared.value.products(runs)
+            return known[1]
+        new = runs[~np.isin(runs, known[0], assume_unique=True)]
+        if len(new):
+            codes, products = np.append(known[0], new), np.concatenate([known[1], shared.value.products(new)])
+            order = np.argsort(codes)
+            known[:] = codes[order], products[order]
+        found = known[1][np.searchsorted(known[0], runs)]
+        if known[1].size > REMEMBERED:
+            known.clear()
+        return found
 
     def predict(texts: Texts) -> dict[str, object]:
         own, n = shared.value, len(texts)
-        rows, codes, has_letter = own.runs(texts)
+        rows, codes, has_letter = _runs(texts)
         if not own.languages:
             return {"lang_pred": pa.array(["und"] * n), "score": np.zeros(n)}
-        keys = np.sort(rows * SYMBOLS**3 + codes)
+        runs, which = np.unique(codes, return_inverse=True)
+        products = products_of(runs)
+        keys = np.sort(rows * max(len(runs), 1) + which)
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
         times = np.diff(np.append(first, len(keys)))
-        rows, codes = np.divmod(keys[first], SYMBOLS**3)
+        rows, which = np.divmod(keys[first], max(len(runs), 1))
         length = np.sqrt(np.bincount(rows, weights=times.astype(float) ** 2, minlength=n) * DIMENSIONS)
-        fit = np.stack([np.bincount(rows, weights=own.products[codes, k] * times, minlength=n)
+        fit = np.stack([np.bincount(rows, weights=products[which, k] * times, minlength=n)
                         for k in range(len(own.languages))], axis=1)
         best = np.where(has_letter, fit.argmax(axis=1), -1)
         cosine = np.where(length > 0, fit.max(axis=1) / np.where(length > 0, length, 1), 0)
