@@ -11,7 +11,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from viewhouse.llm import rule_ledger
-from viewhouse.llm.grammar_files import compress, expand, expansion_lengths, read_documents, read_one, write_shards
+from viewhouse.llm.grammar_files import LEAST_USES, compress, expand, expansion_lengths, read_documents, read_one, write_shards
 from viewhouse.llm.textblocks import text_blocks
 from viewhouse.llm.tokens import encoder, tokenizer_path, with_end_ids
 from viewhouse.llm.unigram_counts import UnigramVocabulary, token_counts
@@ -110,6 +110,17 @@ def test_grammar_round_trip():
     assert len(compress(np.full(999, 5, np.uint32), 2)[0]) < 100
 
 
+def test_no_frequent_pair_is_left():
+    rng = np.random.default_rng(2)
+    passage = rng.integers(3, 5000, 300)
+    ids = np.concatenate([np.append(passage, [5000 + i, 2]) for i in range(40)]).astype(np.uint32)
+    sequence, rules, first = compress(ids, 2)
+    assert (expand(sequence, rules, first) == ids).all()
+    pairs = Counter((a, b) for a, b in zip(sequence.tolist(), sequence[1:].tolist()) if 2 not in (a, b))
+    assert max(pairs.values()) < LEAST_USES
+    assert len(sequence) == 40 * 3  # the passage, its number and the end
+
+
 def test_shards_give_back_every_document(spark):
     texts = ODD + random_texts(100) + ["the same words again and again"] * 40
     docs = spark.createDataFrame([(3 * i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(5)

@@ -2,7 +2,8 @@
 
 Documents lie in ascending order of id.  Each shard is compressed by itself:
 frequent pairs of neighbouring ids are replaced by new symbols, round after
-round, and every round's rules refer to symbols of earlier rounds.  A shard
+round until none is left, and every round's rules refer to symbols of earlier
+rounds.  A long passage that often recurs so becomes a few symbols.  A shard
 stores its rules, how many ids each symbol stands for, and where each document
 begins, so that one document is decoded without the rest.  Shards are rows of
 Parquet files, written under Spark's commit protocol.
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 from viewhouse.llm.textblocks import text_blocks
 from viewhouse.llm.tokens import encoder, with_end_ids
 
-ROUNDS = 4
 LEAST_USES = 12  # a rule must be used so often in its shard to be worth its bytes
 SHARD_ROW = ("first_symbol long, rules binary, symbol_lengths binary, sequence binary, "
              "doc_ids binary, doc_starts binary, n_tokens long")
@@ -35,9 +35,7 @@ def compress(ids: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray, int]
     sequence = ids.astype(np.uint32)
     first = int(ids.max()) + 1 if len(ids) else 0
     rules: list[np.ndarray] = []
-    for _ in range(ROUNDS):
-        if len(sequence) < 2:
-            break
+    while len(sequence) > 1:
         pairs = (sequence[:-1].astype(np.uint64) << np.uint64(32)) | sequence[1:]
         ordered = np.sort(pairs)
         turns = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
@@ -65,9 +63,12 @@ def compress(ids: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray, int]
 def expansion_lengths(rules: np.ndarray, first: int) -> np.ndarray:
     """How many ids each rule's symbol stands for."""
     lengths = np.ones(len(rules), np.int64)
-    for _ in range(ROUNDS):  # rules refer to earlier rounds only
-        parts = np.where(rules >= first, lengths[np.maximum(rules.astype(np.int64) - first, 0)] if len(rules) else 1, 1)
-        lengths = parts.sum(axis=1)
+    inner, at = rules >= first, np.maximum(rules.astype(np.int64) - first, 0)
+    while len(rules):  # rules refer to earlier rounds only, so each turn settles one round more
+        longer = np.where(inner, lengths[at], 1).sum(axis=1)
+        if (longer == lengths).all():
+            break
+        lengths = longer
     return lengths
 
 
