@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from viewhouse.llm import rule_ledger
 from viewhouse.llm.grammar_files import read_documents, write_shards
 from viewhouse.llm.language_profiles import identify, learn_profiles
+from viewhouse.llm.merkle_manifest import folded, leaf_digest, merkle_manifest, proof_digest
 from viewhouse.llm.packing import pack, token_pieces
 from viewhouse.llm.page_templates import extract_main_text
+from viewhouse.llm.repeated_passages import remove_repeated_passages
 from viewhouse.llm.similar_sets import similar_groups
 from viewhouse.llm.source_balance import mixture
+from viewhouse.llm.term_tree import ranked_documents
 from viewhouse.llm.tokens import tokenizer_path
 from viewhouse.llm.unigram_counts import token_counts
 from viewhouse.llm.vector_links import vector_groups
@@ -87,3 +90,31 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     write_shards(_table(spark, root, "documents"), path, tokenizer_path("word_bpe_49k.json"), 2)
     documents = read_documents(spark.read.parquet(path))
     return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def manifested_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Put every document under one Merkle root and check what its proof says of tampered rows.
+
+    The rows where 7 divides ``crc32(doc_id)`` are tampered with: their proofs must fail.
+    """
+    docs = _table(spark, root, "documents")
+    values = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")]
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    changed = [F.when(tampered, F.col("n_chars") + 1).otherwise(F.col("n_chars")) if i == 3 else value
+               for i, value in enumerate(values)]
+    leaves = docs.select("doc_id", "lang", leaf_digest(*values).alias("leaf"), leaf_digest(*changed).alias("current"))
+    found = merkle_manifest(leaves, "lang", ["doc_id"]).withColumn("folded_root", folded(F.col("current"), F.col("proof")))
+    return found.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Remove all text that lies in strings of 200 bytes which occur more than once."""
+    found = remove_repeated_passages(_table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_of_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """Find the ten documents that match every benchmark item best."""
+    return ranked_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
