@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("wiki_projects", "wiki_pages", "page_views", "raw_views", "api_responses",
-          "load_log", "watchlist", "quake_events", "quake_day_counts", "quake_day_avgs")
+          "load_log", "ingest_quarantine", "watchlist", "quake_events", "quake_day_counts", "quake_day_avgs")
 
 
 def data_dir(scale: str) -> str:
