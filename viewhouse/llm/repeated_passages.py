@@ -20,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewhouse.llm.textblocks import Texts, ragged_positions, text_blocks
+from viewhouse.llm.textblocks import Texts, mixed, ragged_positions, text_blocks
 from viewhouse.session import materialize
 
 GRAM = 0.4  # length of a gram, as a share of the wanted length
 BATCH = 1 << 16  # suffixes that enter the family together
-BLOCKS_PER_SHARD = 16
+BLOCK_BYTES = 500_000  # text whose suffixes are found at once; their arrays take many times as much
+BLOCKS_PER_SHARD = 64
+ZSTD_LEVEL = 6  # blocks are shuffled twice
 
 # What a family says of a suffix: held once, first of several, or a later one
 ONCE, FIRST, LATER = 0, 1, 2
@@ -79,7 +81,8 @@ class Suffixes:
     """
 
     def __init__(self, prints: np.ndarray, routes: np.ndarray, shards: int):
-        shard = ((routes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+        # grams are the least of their surroundings, so their own high bits say little
+        shard = ((mixed(routes) >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
         self.order = np.lexsort((prints, shard))
         prints, shard = prints[self.order], shard[self.order]
         new = np.append(True, (prints[1:] != prints[:-1]) | (shard[1:] != shard[:-1]))[: len(prints)]
@@ -149,15 +152,15 @@ class Stretches:
 
 
 def _stored(docs: DataFrame) -> DataFrame:
-    """The texts in blocks of some megabytes: ``block, ids, sizes, data``."""
+    """The texts in blocks of half a megabyte: ``block, ids, sizes, data``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, texts in text_blocks(batch.column(1)):
+            for first, end, texts in text_blocks(batch.column(1), BLOCK_BYTES):
                 ids = batch.column(0).slice(first, end - first)
                 yield pa.RecordBatch.from_arrays([
                     pa.array([ids], pa.list_(pa.int64())), pa.array([np.diff(texts.offsets)], pa.list_(pa.int64())),
-                    pa.array([pa.compress(texts.data.tobytes(), "zstd", asbytes=True)], pa.binary())], ["ids", "sizes", "data"])
+                    pa.array([pa.Codec("zstd", ZSTD_LEVEL).compress(texts.data.tobytes(), asbytes=True)], pa.binary())], ["ids", "sizes", "data"])
 
     rows = docs.mapInArrow(run, "ids array<long>, sizes array<long>, data binary")
     return materialize(rows.withColumn("block", F.monotonically_increasing_id()), "texts")
