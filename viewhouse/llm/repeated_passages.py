@@ -74,15 +74,11 @@ class SuffixFamily:
 
 
 class Suffixes:
-    """Some suffixes of a block of texts, as it sends them: distinct, by shard and fingerprint.
+    """Some suffixes of a block of texts, as it sends them: distinct, by shard and fingerprint."""
 
-    ``routes`` choose the shard.  Suffixes that can be equal have equal routes, so
-    a route adds its bits to those of the fingerprint.
-    """
-
-    def __init__(self, prints: np.ndarray, routes: np.ndarray, shards: int):
+    def __init__(self, prints: np.ndarray, shards: int):
         # grams are the least of their surroundings, so their own high bits say little
-        shard = ((mixed(routes) >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+        shard = ((mixed(prints) >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
         self.order = np.lexsort((prints, shard))
         prints, shard = prints[self.order], shard[self.order]
         new = np.append(True, (prints[1:] != prints[:-1]) | (shard[1:] != shard[:-1]))[: len(prints)]
@@ -134,10 +130,10 @@ class Stretches:
     def suffixes(self, shards: int) -> Suffixes:
         """The gram of every stretch, then all text that its starts touch."""
         if not len(self.starts):
-            return Suffixes(np.zeros(0, np.uint64), np.zeros(0, np.uint64), shards)
+            return Suffixes(np.zeros(0, np.uint64), shards)
         last = self.starts[self.first + self.count - 1]
         whole = self.texts.span_hashes(self.starts[self.first], last + self.length)
-        return Suffixes(np.append(self.grams, whole), np.append(self.grams, self.grams), shards)
+        return Suffixes(np.append(self.grams, whole), shards)
 
     def settle(self, marks: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, Suffixes]:
         """Mask of repeated starts by whole stretches; the starts still to compare, and their suffixes."""
@@ -147,8 +143,7 @@ class Stretches:
         at = np.flatnonzero(np.repeat(compare, self.count))
         starts = self.starts[at]
         prints = self.texts.span_hashes(starts, starts + self.length) if len(at) else np.zeros(0, np.uint64)
-        routes = np.repeat(self.grams[compare], self.count[compare]) if len(at) else prints
-        return np.repeat(shared[n:], self.count), at, Suffixes(prints, routes, shards)
+        return np.repeat(shared[n:], self.count), at, Suffixes(prints, shards)
 
 
 def _stored(docs: DataFrame) -> DataFrame:
@@ -216,8 +211,8 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
     input row: ``id`` (under its own name), ``n_bytes``, ``spans`` (start and end of
     the removed runs of bytes, in order) and ``kept``, the remaining bytes.  A null
     text is an empty one.  Ids are integers and are only passed on; repeated rows
-    are texts of their own.  Strings are equal if their 64-bit fingerprints and
-    shards are.
+    are texts of their own.  Strings count as equal if
+    their 64-bit fingerprints are.
     """
     blocks = _stored(docs.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").cast("string").alias("text")))
     shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), blocks.count() // BLOCKS_PER_SHARD)
