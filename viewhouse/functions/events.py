@@ -19,6 +19,14 @@ def written_date(time: Column) -> Column:
     return F.when(time.rlike(_DATE_PREFIX), F.try_to_date(head, "yyyy-MM-dd"))
 
 
+_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+
+
+def instant(time: Column) -> Column:
+    """The instant of an ISO text with seconds and a zone; NULL for anything else."""
+    return F.when(time.rlike(_INSTANT), time.try_cast("timestamp"))
+
+
 def starts_with_day(time: Column, day: str) -> Column:
     """True when the time text begins with ``day`` (``yyyy-MM-dd``) as written."""
     return time.startswith(day)

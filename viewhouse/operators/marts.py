@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewhouse.functions.calendar import day_spine, to_date_value, utc_midnight
-from viewhouse.functions.events import (magnitude, valid_magnitude_text, written_date)
+from viewhouse.functions.events import instant, magnitude, valid_magnitude_text, written_date
 
 
 def dated(events: DataFrame) -> DataFrame:
@@ -133,3 +133,33 @@ def invalid_event_rows(events: DataFrame) -> DataFrame:
             .when(mag.isNotNull() & ~valid_magnitude_text(mag), F.lit("bad_mag")))
     judged = events.select(rule.alias("rule")).where(F.col("rule").isNotNull())
     return judged.groupBy("rule").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def judged_events(events: DataFrame) -> DataFrame:
+    """Event rows with ``reason``: why a row cannot be used, or NULL."""
+    time, mag = F.col("time"), F.col("mag")
+    return events.withColumn("reason", F.when(time.isNotNull() & instant(time).isNull(), "bad_time")
+                             .when(mag.isNotNull() & ~valid_magnitude_text(mag), "bad_mag"))
+
+
+def current_events(judged: DataFrame) -> DataFrame:
+    """The current version of every event, typed, with its number of different versions.
+
+    That is one whole usable row: the latest updated, then the latest to arrive, then
+    the greatest column by column, NULL being least.  Equal rows collapse before
+    they are shuffled, so re-deliveries neither count nor cost.
+    """
+    columns = [name for name in judged.columns if name != "reason"]
+    usable = judged.where(F.col("reason").isNull()).select(*columns).distinct()
+    order = ["updated", "ingested_at", *[c for c in columns if c not in ("event_id", "updated", "ingested_at")]]
+    current = usable.groupBy("event_id").agg(F.max(F.struct(*order)).alias("row"), F.count("*").alias("versions"))
+    rest = [F.col(f"row.{c}").alias(c) for c in columns if c not in ("event_id", "time", "mag")]
+    return current.select("event_id", instant(F.col("row.time")).alias("event_time"),
+                          written_date(F.col("row.time")).alias("event_date"),
+                          magnitude(F.col("row.mag")).alias("mag"), *rest, "versions")
+
+
+def current_day_stats(current: DataFrame, days: DataFrame) -> DataFrame:
+    """Count and mean magnitude of the current events of each of ``days`` (column ``day``)."""
+    return (current.join(days.select(F.col("day").alias("event_date")), "event_date", "left_semi")
+            .groupBy(F.col("event_date").alias("date")).agg(F.count("*").alias("count"), F.avg("mag").alias("avg")))

@@ -156,3 +156,24 @@ def mobile_share_by_month(page_views: DataFrame, wiki_pages: DataFrame,
         F.sum(views).alias("all_views"))
     return totals.withColumn("mobile_share", F.try_divide(F.col("mobile_views").cast("double"),
                                                           F.col("all_views").cast("double")))
+
+
+def view_spikes(page_views: DataFrame, wiki_pages: DataFrame, wiki_projects: DataFrame, days: int = 28,
+                least_days: int = 14, times: float = 5.0) -> DataFrame:
+    """Days on which a page had ``times`` its usual views or more.
+
+    Usual is the median of the ``days`` calendar days before, of which ``least_days``
+    must have a value.  A page's views of a day are the largest among its rows of
+    that day, so repeated rows change nothing.
+    """
+    daily = (page_views.where("page_id is not null and view_date is not null").groupBy("page_id", "view_date")
+             .agg(F.max("all_access_views").alias("views")).where("views is not null"))
+    before = Window.partitionBy("page_id").orderBy(F.datediff("view_date", F.lit("1970-01-01"))).rangeBetween(-days, -1)
+    known = daily.withColumn("known", F.array_sort(F.collect_list("views").over(before)))  # at most ``days`` values
+    n = F.size("known")
+    middle = [F.get("known", F.floor(at).cast("int")).cast("double") for at in ((n - 1) / 2, n / 2)]
+    baseline = known.where(n >= least_days).withColumn("baseline", (middle[0] + middle[1]) / 2).drop("known")
+    spikes = baseline.where((F.col("baseline") > 0) & (F.col("views") >= times * F.col("baseline")))
+    names = wiki_pages.join(wiki_projects, "project_id", "left").select("page_id", "project_name", "page_name")
+    return spikes.join(names, "page_id", "left").select(
+        "page_id", "view_date", "project_name", "page_name", "views", "baseline", (F.col("views") / F.col("baseline")).alias("ratio"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from viewhouse.operators import fetches, integrity, intervals, lake
 from viewhouse.plans.common import prepare, tables_of
-from viewhouse.sources.tables import table_path
 from viewhouse.sources.warehouse import Warehouse
 
 # Windows count as finished when they end on or before this day.
@@ -70,14 +69,13 @@ def failed_windows(spark: SparkSession, root: str, warehouse: Warehouse | None =
     return intervals.failed_windows(*tables_of(spark, root, warehouse, "load_log"))
 
 
-def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_summary(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rejected requests per reason, project and month over all ingest runs.
 
     Rows that were written twice count once; a missing reason is a group of its own.
     """
     prepare(spark)
-    tries = spark.read.parquet(table_path(root, "ingest_quarantine")).select(
-        "run_id", "project", "page", "window_start", "reason", "quarantined_at").distinct()
+    tries = tables_of(spark, root, warehouse, "ingest_quarantine")[0].distinct()
     month = F.trunc("window_start", "MM").alias("month")
     return tries.groupBy("reason", "project", month).agg(
         F.count_distinct("page", "window_start").alias("requests"), F.count_distinct("run_id").alias("runs"),
@@ -493,6 +491,6 @@ SELECT p.project, p.article, p.start_day, p.end_day, p.channels, p.last_fetched_
        CASE WHEN p.channels < 3 THEN 'missing_channel'
             WHEN p.first_problem IS NOT NULL THEN p.first_problem
             WHEN (p.project, p.article, p.start_day, p.end_day) IN (SELECT * FROM overflowing)
-                 THEN 'views_overflow' END AS reason
+                 THEN 'sum_overflow' END AS reason
 FROM per_request p
 """

@@ -9,9 +9,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewhouse.functions.calendar import to_date_value
-from viewhouse.operators import marts
+from viewhouse.operators import intervals, marts
 from viewhouse.plans.common import prepare, warehouse_for
 from viewhouse.sources.tables import read_table
 from viewhouse.sources.warehouse import Warehouse
@@ -77,6 +78,39 @@ def refresh_marts_for_late_events(spark: SparkSession, root: str, cutoff=LATE_CU
     return stats
 
 
+def load_quake_events(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the event feed into a typed table with the current version of each event.
+
+    Unusable rows go to ``rejected_events`` with a reason.  Both tables follow from
+    the feed alone, so a second run on the same feed changes nothing.
+    """
+    prepare(spark)
+    wh = warehouse_for(spark, root, warehouse)
+    judged = marts.judged_events(wh.read("quake_events"))
+    wh.overwrite("rejected_events", judged.where("reason is not null").distinct())
+    wh.overwrite("current_events", marts.current_events(judged))
+    return wh.read("current_events")
+
+
+def run_daily_marts(spark: SparkSession, root: str, first=MART_START, last=MART_LAST,
+                    warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the events, then bring both marts up to date for the days whose upstream load succeeded.
+
+    Returns both marts side by side; ``refreshed`` marks the dates of this run.
+    Other dates keep their rows, and so does a day without events.
+    """
+    prepare(spark)
+    wh = warehouse_for(spark, root, warehouse)
+    events = load_quake_events(spark, root, wh)
+    days = intervals.ready_days(wh.read("load_log"), first, last)
+    stats = marts.current_day_stats(events, days).transform(materialize)
+    wh.replace_rows("quake_day_counts", stats.select("date", "count"), ["date"])
+    wh.replace_rows("quake_day_avgs", stats.select("date", "avg"), ["date"])
+    both = wh.read("quake_day_counts").join(wh.read("quake_day_avgs"), "date", "full")
+    new = stats.select("date", F.lit(True).alias("refreshed"))
+    return both.join(new, "date", "left").select("date", "count", "avg", F.coalesce("refreshed", F.lit(False)).alias("refreshed"))
+
+
 def stale_mart_days(spark: SparkSession, root: str) -> DataFrame:
     """Mart dates whose stored values differ from the event table."""
     prepare(spark)
@@ -204,3 +238,46 @@ SELECT d.day, count(e.date) AS rows,
        max(e.ingested_at) AS last_ingested_at
 FROM days d LEFT JOIN ev e ON e.date = d.day GROUP BY d.day
 """
+
+USABLE_EVENTS_CTE = r"""
+usable AS (
+    SELECT DISTINCT * FROM quake_events
+    WHERE (time IS NULL OR (regexp_full_match(time, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
+                            AND TRY_CAST(time AS TIMESTAMPTZ) IS NOT NULL))
+      AND (mag IS NULL OR regexp_full_match(trim(mag), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?'))
+),
+versions AS (
+    SELECT *, count(*) OVER (PARTITION BY event_id) AS versions,
+           row_number() OVER (PARTITION BY event_id ORDER BY updated DESC NULLS LAST, ingested_at DESC NULLS LAST,
+               time DESC NULLS LAST, mag DESC NULLS LAST, mag_type DESC NULLS LAST, place DESC NULLS LAST,
+               latitude DESC NULLS LAST, longitude DESC NULLS LAST, depth_km DESC NULLS LAST, net DESC NULLS LAST,
+               status DESC NULLS LAST) AS place_in_event
+    FROM usable
+)
+"""
+
+CURRENT_EVENTS_SQL = f"""
+WITH {USABLE_EVENTS_CTE.strip()}
+SELECT event_id, CAST(time AS TIMESTAMPTZ) AS event_time, CAST(left(time, 10) AS DATE) AS event_date,
+       CAST(mag AS DOUBLE) AS mag, mag_type, place, latitude, longitude, depth_km, net, status, updated, ingested_at, versions
+FROM versions WHERE place_in_event = 1
+"""
+
+DAILY_MARTS_AFTER_RUN_SQL = f"""
+WITH {USABLE_EVENTS_CTE.strip()},
+days AS (
+    SELECT DISTINCT CAST(d AS DATE) AS day
+    FROM (SELECT DISTINCT window_start, window_end FROM load_log WHERE stage = 'load' AND state = 'success') w,
+         unnest(generate_series(DATE '2025-05-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS s(d)
+    WHERE d >= window_start AND d < window_end
+),
+fresh AS (
+    SELECT CAST(left(time, 10) AS DATE) AS date, count(*) AS count, avg(CAST(mag AS DOUBLE)) AS avg
+    FROM versions WHERE place_in_event = 1 AND CAST(left(time, 10) AS DATE) IN (SELECT day FROM days) GROUP BY 1
+),
+kept AS (
+    SELECT date, c.count, a.avg FROM quake_day_counts c FULL JOIN quake_day_avgs a USING (date)
+    WHERE date NOT IN (SELECT date FROM fresh)
+)
+SELECT date, count, avg, true AS refreshed FROM fresh UNION ALL SELECT date, count, avg, false FROM kept
+"""

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewhouse.operators import correlation, traffic
+from viewhouse.operators import correlation, neighbours, traffic
 from viewhouse.plans.common import prepare, tables_of
 from viewhouse.sources.warehouse import Warehouse
 
@@ -20,6 +20,7 @@ REPORT_START = dt.date(2020, 1, 1)
 REPORT_END = dt.date(2026, 1, 1)
 SERIES_START = dt.date(2024, 1, 1)
 SERIES_END = dt.date(2024, 12, 31)
+SIMILAR_FIRST = dt.date(2024, 1, 1)
 
 
 def _busiest_pair(views: DataFrame, pages: DataFrame, projects: DataFrame) -> tuple[str, str, str, str] | None:
@@ -67,6 +68,20 @@ def rank_correlation_many_pairs(spark: SparkSession, root: str, subperiod: str =
                                                 subperiod, period)
 
 
+def most_similar_pages(spark: SparkSession, root: str, first=SIMILAR_FIRST, weeks: int = 52, count: int = 5,
+                       warehouse: Warehouse | None = None) -> DataFrame:
+    """For every page, the pages of its project whose weekly traffic moves most like its own."""
+    prepare(spark)
+    views, pages = tables_of(spark, root, warehouse, "page_views", "wiki_pages")
+    return neighbours.most_similar_pages(neighbours.weekly_totals(views, first, weeks), pages, count)
+
+
+def view_spikes(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Days on which a page drew at least five times its usual views."""
+    prepare(spark)
+    return traffic.view_spikes(*tables_of(spark, root, warehouse, "page_views", "wiki_pages", "wiki_projects"))
+
+
 def subperiod_totals(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every page's weekly totals within quarters."""
     prepare(spark)
@@ -370,3 +385,39 @@ FROM named
 WHERE desktop_views IS NOT NULL AND mobile_web_views IS NOT NULL AND mobile_app_views IS NOT NULL
 GROUP BY 1, 2
 """
+
+MOST_SIMILAR_PAGES_SQL = """
+WITH daily AS (
+    SELECT page_id, view_date, max(all_access_views) AS views FROM page_views
+    WHERE view_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-29' GROUP BY ALL HAVING views IS NOT NULL
+),
+weekly AS (SELECT page_id, date_trunc('week', view_date) AS week, sum(views) AS total FROM daily GROUP BY ALL),
+whole AS (SELECT page_id FROM weekly GROUP BY ALL HAVING count(*) = 52 AND min(total) < max(total)),
+ranked AS (
+    SELECT w.page_id, p.project_id, week, rank() OVER (PARTITION BY w.page_id ORDER BY total) AS r
+    FROM weekly w JOIN whole USING (page_id) JOIN (SELECT DISTINCT page_id, project_id FROM wiki_pages) p USING (page_id)
+    WHERE p.project_id IS NOT NULL
+),
+pairs AS (
+    SELECT a.page_id, b.page_id AS neighbour_id, corr(a.r, b.r) AS similarity
+    FROM ranked a JOIN ranked b ON a.project_id = b.project_id AND a.week = b.week AND a.page_id <> b.page_id GROUP BY 1, 2
+)
+SELECT page_id, CAST(row_number() OVER (PARTITION BY page_id ORDER BY round(similarity, 6) DESC, neighbour_id) AS INTEGER) AS place,
+       neighbour_id, similarity
+FROM pairs QUALIFY place <= 5
+"""
+
+VIEW_SPIKES_SQL = """
+WITH daily AS (
+    SELECT page_id, view_date, max(all_access_views) AS views FROM page_views
+    WHERE page_id IS NOT NULL AND view_date IS NOT NULL GROUP BY ALL HAVING views IS NOT NULL
+),
+usual AS (
+    SELECT a.page_id, a.view_date, a.views, median(b.views) AS baseline
+    FROM daily a JOIN daily b ON a.page_id = b.page_id AND b.view_date BETWEEN a.view_date - 28 AND a.view_date - 1
+    GROUP BY 1, 2, 3 HAVING count(*) >= 14
+)
+SELECT u.page_id, view_date, project_name, page_name, views, baseline, views / baseline AS ratio
+FROM usual u LEFT JOIN wiki_pages p ON u.page_id = p.page_id LEFT JOIN wiki_projects j ON p.project_id = j.project_id
+WHERE baseline > 0 AND views >= 5 * baseline
+"""

@@ -51,13 +51,20 @@ QUAKE_EVENTS = _schema(("event_id", StringType()), ("time", StringType()),
                        ("net", StringType()), ("status", StringType()),
                        ("updated", TimestampType()), ("ingested_at", TimestampType()))
 
+CURRENT_EVENTS = _schema(("event_id", StringType()), ("event_time", TimestampType()),
+                         ("event_date", DateType()), ("mag", DoubleType()),
+                         *[(f.name, f.dataType) for f in QUAKE_EVENTS.fields[3:]],
+                         ("versions", LongType()))
+
+REJECTED_EVENTS = _schema(*[(f.name, f.dataType) for f in QUAKE_EVENTS.fields], ("reason", StringType()))
+
 QUAKE_DAY_COUNTS = _schema(("date", DateType()), ("count", LongType()))
 
 QUAKE_DAY_AVGS = _schema(("date", DateType()), ("avg", DoubleType()))
 
-QUARANTINE = _schema(("project", StringType()), ("article", StringType()),
-                     ("start_day", StringType()), ("end_day", StringType()),
-                     ("reason", StringType()), ("quarantined_at", TimestampType()))
+QUARANTINE = _schema(("run_id", LongType()), ("project", StringType()), ("page", StringType()),
+                     ("window_start", DateType()), ("reason", StringType()),
+                     ("quarantined_at", TimestampType()))
 
 REJECTED_NAMES = _schema(("project_name", StringType()), ("page_name", StringType()),
                          ("tracked_from", DateType()), ("requested_at", TimestampType()),
@@ -83,6 +90,10 @@ REQUEST_VERDICTS = _schema(("project", StringType()), ("article", StringType()),
                            ("start_day", StringType()), ("end_day", StringType()),
                            ("reason", StringType()))
 
+DOCUMENT_ROWS = _schema(("project", StringType()), ("article", StringType()),
+                        ("start_day", StringType()), ("end_day", StringType()),
+                        ("timestamp", TimestampNTZType()), *VIEW_COUNTS)
+
 TABLES: dict[str, StructType] = {
     "wiki_projects": WIKI_PROJECTS,
     "wiki_pages": WIKI_PAGES,
@@ -98,6 +109,9 @@ TABLES: dict[str, StructType] = {
     "rejected_names": REJECTED_NAMES,
     "latest_fetches": LATEST_FETCHES,
     "request_verdicts": REQUEST_VERDICTS,
+    "document_rows": DOCUMENT_ROWS,
+    "current_events": CURRENT_EVENTS,
+    "rejected_events": REJECTED_EVENTS,
 }
 
 # How each warehouse table is laid out on disk: partition columns and the
@@ -114,12 +128,16 @@ LAYOUTS: dict[str, dict[str, str]] = {
     "quake_day_avgs": {"mart_month": "trunc(date, 'MM')"},
     "raw_views": {"window_start": "window_start"},
     "latest_fetches": {"start_day": "start_day"},
+    "document_rows": {"start_day": "start_day"},
+    "current_events": {"event_month": "trunc(event_date, 'MM')"},
 }
 
 # Sort order of rows inside each partition of a warehouse table.
 SORTS: dict[str, list[str]] = {
     "page_views": ["page_id", "view_date"],
     "raw_views": ["project", "page", "timestamp"],
+    "document_rows": ["project", "article", "timestamp"],
+    "current_events": ["event_date"],
     "quake_day_counts": ["date"],
     "quake_day_avgs": ["date"],
 }
