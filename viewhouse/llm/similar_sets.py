@@ -3,15 +3,17 @@
 Texts are sets of word shingles.  Two sets whose Jaccard similarity reaches the
 threshold differ in at most ``k`` shingles, where ``k`` follows from their
 sizes.  Sets are dealt into size bands, and the shingle domain of a band into
-more than ``k`` parts: similar sets must then agree on a whole part.  The hash
-of each part is a signature, so every similar pair shares one, and only sets
-that share a signature are ever compared.
+more than ``k / 2`` groups of three parts: in some group similar sets differ in one
+shingle at most, so they agree on two of its parts.  Every two parts of a group
+are a signature, so every similar pair shares one, and only sets that share a
+signature are ever compared.
 
 Links are wanted for grouping, so pairs already in one group need no check.
 Two rounds link each set to its closest sharer, which joins even huge groups of
 near copies at linear cost; a last round checks every pair still in different
-groups.  Comparisons first use a parity sketch, which can only understate a
-difference, then the shingles themselves.
+groups, and deals a signature of very many sets over several tasks.  Comparisons
+first use a parity sketch, which can only understate a difference, then the
+shingles themselves.  The last round's sketches are as long as their sets ask for.
 """
 
 from __future__ import annotations
@@ -31,7 +33,8 @@ FEATURE_BITS = 48
 SKETCH_WORDS = 4  # 64-bit words of a parity sketch
 NEIGHBOURS = 24  # sharers of a signature that a set looks at in the linear rounds
 PARTNERS = 3  # closest of them that a set is checked against in a linear round
-PAIRS_AT_ONCE = 1_000_000
+WORDS_AT_ONCE = 4_000_000  # sketch words compared at once
+SHARERS_TOGETHER = 4096  # sets of one signature that a task compares with as many others
 
 
 def shingle_sets(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,18 +73,34 @@ def sketches(features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Parity of the features in each of 256 cells: flipped bits never exceed differing features."""
     n = len(offsets) - 1
     rows = np.repeat(np.arange(n), np.diff(offsets))
-    cells = (mixed(features) >> np.uint64(56)).astype(np.int64)
+    cells = (mixed(features) & np.uint64(255)).astype(np.int64)
     odd = (np.bincount(rows * 256 + cells, minlength=n * 256) & 1).astype(np.uint8)
     return np.packbits(odd.reshape(n, 256), axis=1).view(np.uint64)
 
 
+def long_sketches(features: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Parity sketches with about a cell per feature, as words, and the first word of each set.
+
+    Lengths are powers of two from 256 cells on.  The halves of a sketch, joined by
+    exclusive or, are the same set's next shorter sketch.
+    """
+    sizes = np.diff(offsets)
+    words = np.maximum(1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64), 64 * SKETCH_WORDS) // 64
+    ends = np.append(0, np.cumsum(words))
+    cells = (mixed(features) & (np.repeat(words, sizes) * 64 - 1).astype(np.uint64)).astype(np.int64) + 64 * np.repeat(ends[:-1], sizes)
+    cells, counts = np.unique(cells, return_counts=True)
+    odd = np.zeros(64 * ends[-1], np.uint8)
+    odd[cells] = counts & 1
+    return np.packbits(odd).view(np.uint64), ends
+
+
 def most_different(sizes: np.ndarray, percent: int) -> np.ndarray:
     """Most features by which two sets of these summed sizes may differ and still link."""
     return (100 - percent) * sizes // (100 + percent)
 
 
 class Bands:
-    """Size bands, each half as wide again as the last, and their numbers of parts."""
+    """Size bands, each half as wide again as the last, and their numbers of groups."""
 
     def __init__(self, percent: int):
         self.percent = percent
@@ -93,8 +112,8 @@ class Bands:
         self.highs = np.array(highs)
         self.lows = np.append(1, self.highs[:-1] + 1)
         self.allowed = most_different(2 * self.highs, percent)
-        # With spare parts, similar sets agree on more than one: so many of them on parts that are not empty
-        self.spare = 3 + self.allowed // 8
+        # With spare groups, similar sets agree in more than one: in so many of them on parts that are not empty
+        self.spare = 2 + self.allowed // 16
         self.shared = self.spare + 1 - self.spare // 2
 
     def of(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +132,8 @@ def signatures(features: np.ndarray, offsets: np.ndarray, bands: Bands) -> tuple
     if not len(rows):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     allowed = bands.allowed[band]
-    parts = allowed + 1 + bands.spare[band]
+    groups = allowed // 2 + 1 + bands.spare[band]
+    parts = 3 * groups
     sizes = np.diff(offsets)[rows]
     values = features[ragged_positions(offsets[rows], sizes)]
     entry = np.repeat(np.arange(len(rows)), sizes)
@@ -123,12 +143,15 @@ def signatures(features: np.ndarray, offsets: np.ndarray, bands: Bands) -> tuple
     slot = first[entry] + part.astype(np.int64)
     edges = np.searchsorted(slot, np.arange(int(parts.sum()) + 1))
     sums = segment_sums(mixed(values), edges)
+    # of a group's parts, each signature leaves out one
+    sums = (sums.reshape(-1, 3).sum(axis=1, keepdims=True, dtype=np.uint64) - sums.reshape(-1, 3)).ravel()
+    sizes = np.diff(edges).reshape(-1, 3)
+    empty = sizes.sum(axis=1, keepdims=True) == sizes
     owner = np.repeat(np.arange(len(rows)), parts)
     number = np.arange(len(owner)) - first[owner]
-    empty = np.diff(edges) == 0
-    # Empty parts are signatures only of the rare sets with so many that the others might not suffice
-    n_empty = np.bincount(owner, weights=empty, minlength=len(rows))
-    use = ~empty | (n_empty > bands.spare[band] // 2)[owner]
+    # Empty signatures are only of use to the rare sets with so many that the others might not suffice
+    n_empty = np.bincount(owner[::3], weights=empty.any(axis=1), minlength=len(rows))
+    use = ~empty.ravel() | (n_empty > bands.spare[band] // 2)[owner]
     tag = (band[owner].astype(np.uint64) << np.uint64(40)) + number.astype(np.uint64)
     return rows[owner[use]], mixed(sums[use] ^ mixed(tag[use] * np.uint64(0x9FB21C651E98DF25)))
 
@@ -225,17 +248,27 @@ def _one_per_holders(shared: DataFrame) -> DataFrame:
 def _close_pairs(rows: DataFrame, percent: int, every: bool) -> DataFrame:
     """Pairs of sharers in different groups whose sketches allow a link.
 
-    ``rows``: signature, times (signatures that it stands for), id, grp, size, sketch.
-    With ``every``, all such pairs that share as many signatures as similar sets
-    must; else each set looks at some sharers and names the closest.
+    ``rows``: signature, side, times (signatures that it stands for), id, grp, size,
+    sketch.  With ``every``, all such pairs that share as many signatures as similar
+    sets must, and where a signature has two sides, only pairs across them; else each
+    set looks at some sharers and names the closest.
     """
 
     bands, names_out = Bands(percent), ["a", "b", "n", "least"]
 
     def pairs_of(table: pa.Table) -> pa.RecordBatch:
-        names = ("signature", "times", "grp", "id", "size")
-        signature, times, grp, ids, size = (table[c].to_numpy() for c in names)
-        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS)
+        names = ("signature", "side", "times", "grp", "id", "size")
+        signature, side, times, grp, ids, size = (table[c].to_numpy() for c in names)
+        sketch = table["sketch"].to_pylist()
+        width = np.array([len(x) for x in sketch]) // 8
+        first_word, sketch = np.append(0, np.cumsum(width)), np.frombuffer(b"".join(sketch), np.uint64)
+        by_width = {}
+        for words in np.unique(width).tolist():
+            longer = np.flatnonzero((width == words) | (width == 2 * words))
+            place = np.zeros(len(ids), np.int64)
+            place[longer] = np.arange(len(longer))
+            word = first_word[longer][:, None] + np.arange(words)
+            by_width[words] = place, sketch[word] ^ np.where((width[longer] > words)[:, None], sketch[np.minimum(word + words, len(sketch) - 1)], 0)
         n = len(ids)
         changes = np.flatnonzero(signature[1:] != signature[:-1]) + 1
         ends = np.append(changes, n)
@@ -245,13 +278,18 @@ def _close_pairs(rows: DataFrame, percent: int, every: bool) -> DataFrame:
             turns = np.flatnonzero((signature[1:] != signature[:-1]) | (grp[1:] != grp[:-1])) + 1
             turns = np.append(turns, n)
             start = np.repeat(turns, np.diff(np.append(0, turns)))
+            begins, many = np.append(0, ends[:-1]), np.diff(np.append(0, ends))
+            here = np.add.reduceat(side == 0, begins)
+            across = np.repeat(here < many, many)
+            start = np.where(across, np.where(side == 0, np.repeat(begins + here, many), end), start)
         else:
             end = np.minimum(end, start + NEIGHBOURS)
         spans = np.maximum(end - start, 0)
         found, at = [], 0
         steps = np.cumsum(spans)
         while at < n:
-            upto = max(int(np.searchsorted(steps, (steps[at - 1] if at else 0) + PAIRS_AT_ONCE, "right")), at + 1)
+            together = WORDS_AT_ONCE // SKETCH_WORDS
+            upto = max(int(np.searchsorted(steps, (steps[at - 1] if at else 0) + together, "right")), at + 1)
             left = np.repeat(np.arange(at, upto), spans[at:upto])
             right = ragged_positions(start[at:upto], spans[at:upto])
             at = upto
@@ -259,7 +297,12 @@ def _close_pairs(rows: DataFrame, percent: int, every: bool) -> DataFrame:
             fits = (100 * np.minimum(size[left], size[right]) >= percent * np.maximum(size[left], size[right])) \
                 & (grp[left] != grp[right])
             left, right, both = left[fits], right[fits], both[fits]
-            apart = np.bitwise_count(sketch[left] ^ sketch[right]).sum(axis=1, dtype=np.int64)
+            shorter, apart = np.minimum(width[left], width[right]), np.zeros(len(left), np.int64)
+            for words, (place, cells) in by_width.items():
+                pairs = np.flatnonzero(shorter == words)
+                for some in np.array_split(pairs, 1 + len(pairs) * words // WORDS_AT_ONCE):
+                    differ = cells[place[left[some]]] ^ cells[place[right[some]]]
+                    apart[some] = np.bitwise_count(differ).sum(axis=1, dtype=np.int64)
             near = apart <= most_different(both, percent)
             larger = np.maximum(size[left[near]], size[right[near]])
             found.append(np.stack([ids[left[near]], ids[right[near]], apart[near], times[left[near]],
@@ -291,7 +334,7 @@ def _close_pairs(rows: DataFrame, percent: int, every: bool) -> DataFrame:
         if rest:
             yield pairs_of(pa.Table.from_batches(rest))
 
-    order = ["signature", "grp", "id"] if every else ["signature", F.xxhash64("id", "signature")]
+    order = ["signature", "side", "grp", "id"] if every else ["signature", F.xxhash64("id", "signature")]
     sorted_rows = rows.repartition("signature").sortWithinPartitions(*order)
     pairs = sorted_rows.mapInArrow(run, "a long, b long, n long, least long")
     if every:
@@ -327,6 +370,30 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.select("a", "b", "fa", "fb").mapInArrow(check, "a long, b long")
 
 
+def _dealt_evenly(rows: DataFrame) -> DataFrame:
+    """Deal the sets of a large signature into blocks; every two of them meet under a name of their own."""
+    sizes = materialize(rows.groupBy("signature").agg(F.ceil(F.count("*") / SHARERS_TOGETHER).alias("blocks")).where("blocks > 1"), "large")
+    dealt = rows.join(sizes, "signature", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    dealt = dealt.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    name = F.when(F.col("blocks") == 1, F.col("signature")).otherwise(
+        F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other")))
+    return dealt.withColumn("signature", name).withColumn("side", (F.col("own") > F.col("other")).cast("int")).drop("blocks", "own", "other")
+
+
+def _with_long_sketches(rows: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """Replace the sketches by longer ones where sets are large."""
+
+    def sketch(texts: Texts) -> dict[str, object]:
+        cells, ends = long_sketches(*shingle_sets(texts, words))
+        return {"sketch": _binary(cells, 8 * ends)}
+
+    ids = materialize(rows.where(F.col("size") > 64 * SKETCH_WORDS).select("id").distinct(), "large-sets")
+    longer = materialize(map_texts(docs.join(ids, "id"), "text", ["id"], "sketch binary", sketch, lower=True), "sketches")
+    return rows.withColumnRenamed("sketch", "short").join(longer, "id", "left").withColumn(
+        "sketch", F.coalesce("sketch", "short")).drop("short")
+
+
 def _features_of(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
     """``id, features``: the shingle sets of the documents in ``pairs``."""
 
@@ -378,7 +445,10 @@ def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", word
             grouped = rows.join(groups, "id", "left").withColumn("grp", F.coalesce("component", "id"))
             unsettled = grouped.groupBy("signature").agg(F.min("grp").alias("x"), F.max("grp").alias("y")).where("x < y")
             open_rows = grouped.join(unsettled, "signature", "left_semi")
-        pairs = _close_pairs(open_rows.select("signature", "times", "id", "grp", "size", "sketch"), percent, every)
+        open_rows = open_rows.select("signature", F.lit(0).alias("side"), "times", "id", "grp", "size", "sketch")
+        if every:
+            open_rows = _dealt_evenly(_with_long_sketches(materialize(open_rows, "open"), docs, words))
+        pairs = _close_pairs(open_rows, percent, every)
         pairs = materialize(pairs, "pairs")  # a known size lets the planner send few pairs to the sets, not the reverse
         found = materialize(_linked(pairs, _features_of(docs, pairs, words), percent), "links")
         links = found if links is None else links.unionByName(found)
