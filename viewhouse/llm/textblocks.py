@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 BLOCK_BYTES = 2_000_000
 BLOCK_ROWS = 1 << 16
@@ -178,12 +179,14 @@ def map_texts(docs: DataFrame, text: str, keep: list[str], schema: str,
     new column.  If it also returns ``ROW``, the values belong to those rows of the
     block, so a text may give none or many.  Other columns never reach Python.
     """
-    named = docs.select(*[F.col(c) for c in keep], F.col(text).cast("string").alias("__text"))
+    kept_text = text in keep and isinstance(docs.schema[text].dataType, StringType)  # then it is sent once
+    named = docs.select(*[F.col(c) for c in keep], *([] if kept_text else [F.col(text).cast("string").alias("__text")]))
+    at = keep.index(text) if kept_text else len(keep)
     out = ", ".join([f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep] + [schema])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, texts in text_blocks(batch.column(len(keep)), lower=lower):
+            for first, end, texts in text_blocks(batch.column(at), lower=lower):
                 found = measure(texts)
                 kept = [batch.column(i).slice(first, end - first) for i in range(len(keep))]
                 if ROW in found:

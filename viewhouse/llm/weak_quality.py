@@ -162,8 +162,8 @@ def classify(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
     model = fit_labellers(counts)
     weights = np.zeros(FEATURES + 1)
     if counts:
-        share = min(1.0, TRAINING_ROWS / sum(counts.values()))
-        chosen = F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1_000_000)
+        below = min(TRAINING_ROWS * 2**64 // sum(counts.values()), 2**64 - 1) - 2**63  # of all hashes, however few
+        chosen = F.xxhash64(text) <= F.lit(below)
         sample = docs.where(chosen & F.col(text).isNotNull()).select(F.col(text).alias("text")).distinct()
         good = F.create_map(*[F.lit(x) for item in model.posteriors.items() for x in item])
         sample = votes(sample.withColumn("body", F.col("text")), ["body"])
