@@ -20,14 +20,23 @@ from viewhouse.session import materialize
 from viewhouse.sources.tables import table_path
 
 
+def _plain_names(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The documents under column names that no operator uses, and the new name of each column."""
+    names = {name: f"c{i}" for i, name in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    return classify(docs, docs.columns).where("kept").select(*docs.columns)
+    plain, names = _plain_names(docs)
+    return classify(plain, plain.columns, names["text"]).where("kept").select(*plain.columns).toDF(*docs.columns)
 
 
 def keep_documents_within_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that fail a rule of the current policy."""
-    return rule_ledger.ledger(docs, docs.columns).where(rule_ledger.passes("v2")).select(*docs.columns)
+    plain, names = _plain_names(docs)
+    entries = rule_ledger.ledger(plain, plain.columns, names["text"])
+    return entries.where(rule_ledger.passes("v2")).select(*plain.columns).toDF(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -38,10 +47,13 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Take every document as often as the mix of sources asks for."""
-    copies = mixture(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-    return repeated.select(*docs.columns)
+    """Take every document as often as the mix of sources asks for, and each of repeated rows so often."""
+    plain, names = _plain_names(docs)
+    # rows that differ are told apart even if they share an id; equal ones are taken equally often
+    keyed = plain.withColumn("key", F.struct(names["doc_id"], F.xxhash64(names["text"], names["source"])))
+    copies = mixture(keyed, "key", names["text"], names["source"]).where("copies > 0").select("key", "copies").distinct()
+    repeated = keyed.join(copies, "key").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return repeated.select(*plain.columns).toDF(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
