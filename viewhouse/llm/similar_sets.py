@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewhouse.llm.components import components
-from viewhouse.llm.textblocks import Texts, map_texts, mixed, ragged_positions, text_blocks
+from viewhouse.llm.textblocks import MEASURED_BYTES, Texts, map_texts, mixed, ragged_positions, text_blocks
 from viewhouse.session import materialize
 
 FEATURE_BITS = 48
@@ -199,7 +199,7 @@ def _shared_signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for first, _, texts in text_blocks(batch.column(1), lower=True):
+            for first, _, texts in text_blocks(batch.column(1), MEASURED_BYTES, True):
                 features, offsets = shingle_sets(texts, words)
                 keys = segment_sums(mixed(features), offsets)
                 rows, found = signatures(features, offsets, bands)
@@ -209,7 +209,7 @@ def _shared_signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 seen = np.union1d(seen, distinct)
                 sent = new[rows]
                 held.append(np.stack([found[sent], ids[first + rows[sent]].astype(np.int64).view(np.uint64)], axis=1))
-                if sum(map(len, held)) > 2_000_000:
+                if sum(map(len, held)) > 1_000_000:
                     yield flush()
         if sum(map(len, held)):
             yield flush()

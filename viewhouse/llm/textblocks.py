@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 BLOCK_BYTES = 2_000_000
+MEASURED_BYTES = 500_000  # a block that is only measured gains nothing from being larger
 BLOCK_ROWS = 1 << 16
 
 ROW = "__row"
@@ -186,7 +187,7 @@ def map_texts(docs: DataFrame, text: str, keep: list[str], schema: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, texts in text_blocks(batch.column(at), lower=lower):
+            for first, end, texts in text_blocks(batch.column(at), MEASURED_BYTES, lower):
                 found = measure(texts)
                 kept = [batch.column(i).slice(first, end - first) for i in range(len(keep))]
                 if ROW in found:
