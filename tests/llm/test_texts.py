@@ -19,7 +19,7 @@ from viewhouse.session import scratch_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Invented texts with odd white space, marks, scripts and repeats
-ODD = [None, "", " ", "\n\n", "a", "A a\na a\n\na a", "x " * 60, "é́ ñ b　c", "中文 字", "it's <|endoftext|> 12 34",
+ODD = [None, "", " ", "\n\n", "a", "A a\na a\n\na a", "x " * 60, "é́ ñ b　c", "中文 字", "it's <|endoftext|> 12 34", "a<|endoftext|><|startoftext|> b <|endof", "text|> c",
        "one two three four five six seven eight nine " * 3, "w" * 3000, "line one\nline one\n line one\n"]
 
 
@@ -58,7 +58,6 @@ def test_ablations_count_what_only_one_rule_rejects(spark):
 def test_ids_equal_encoding_whole_texts(name):
     texts = ODD + random_texts(500)
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
     for first, end, block in text_blocks(pa.array(texts), 2000):
         ids, offsets = with_end_ids(*encoder(tokenizer_path(name)).encode(block), 7)
         for i in range(first, end):
@@ -128,7 +127,6 @@ def test_shards_give_back_every_document(spark):
     write_shards(docs, path, tokenizer_path("word_bpe_49k.json"), 2)
     shards = spark.read.parquet(path)
     tokenizer = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
-    tokenizer.encode_special_tokens = True
     start, found = 0, {r.doc_id: r for r in read_documents(shards).collect()}
     for i, text in enumerate(texts):
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [2], np.uint32)

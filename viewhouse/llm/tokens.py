@@ -63,12 +63,12 @@ def _cuts(data: np.ndarray, breaks: np.ndarray) -> np.ndarray:
 
 
 class TextEncoder:
-    """Encodes blocks of texts; special-token strings in a text are ordinary text."""
+    """Encodes blocks of texts; strings of special tokens get their ids, as the tokenizers library has it."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -92,11 +92,23 @@ class TextEncoder:
         self.hashes = np.insert(self.hashes, at, hashes)
         self.used += len(flat)
 
+    def _join_special(self, cuts: np.ndarray, texts: Texts) -> None:
+        """Leave texts that hold a special token's string in one piece."""
+        data = texts.data.tobytes()
+        for token in self.special:
+            at = data.find(token)
+            while at >= 0:
+                row = int(np.searchsorted(texts.offsets, at, "right"))
+                cuts[texts.offsets[row - 1] + 1 : texts.offsets[row]] = False
+                at = data.find(token, int(texts.offsets[row]))
+
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the block, and the offsets of each row's ids."""
         if not len(texts.data):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-        starts = np.flatnonzero(_cuts(texts.data, texts.row_starts()))
+        cuts = _cuts(texts.data, texts.row_starts())
+        self._join_special(cuts, texts)
+        starts = np.flatnonzero(cuts)
         ends = np.append(starts[1:], len(texts.data))
         hashes = texts.span_hashes(starts, ends)
         order = np.argsort(hashes)
