@@ -18,10 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewhouse.llm.textblocks import text_blocks
+from viewhouse.llm.textblocks import ragged_positions, text_blocks
 from viewhouse.llm.tokens import encoder, with_end_ids
+from viewhouse.session import materialize
 
 LEAST_USES = 12  # a rule must be used so often in its shard to be worth its bytes
+BUCKET_BITS = 18  # buckets in which pairs are counted first; more of them only save sorting
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 SHARD_ROW = ("first_symbol long, rules binary, symbol_lengths binary, sequence binary, "
              "doc_ids binary, doc_starts binary, n_tokens long")
 
@@ -33,30 +36,40 @@ def compress(ids: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray, int]
     ``end_id`` is never part of a rule, so documents stay apart.
     """
     sequence = ids.astype(np.uint32)
-    first = int(ids.max()) + 1 if len(ids) else 0
+    first = known = int(ids.max()) + 1 if len(ids) else 0
     rules: list[np.ndarray] = []
-    while len(sequence) > 1:
-        pairs = (sequence[:-1].astype(np.uint64) << np.uint64(32)) | sequence[1:]
+    at = np.arange(len(sequence) - 1)  # where a pair may be frequent
+    while len(at):
+        pairs = (sequence[at].astype(np.uint64) << np.uint64(32)) | sequence[at + 1]
+        # equal pairs share a bucket, so a bucket with few pairs has no frequent one
+        bucket = (pairs * _SPREAD) >> np.uint64(64 - BUCKET_BITS)
+        full = np.bincount(bucket.view(np.int64), minlength=1 << BUCKET_BITS) >= LEAST_USES
+        maybe = full[bucket] & (sequence[at] != end_id) & (sequence[at + 1] != end_id)
+        at, pairs = at[maybe], pairs[maybe]
         ordered = np.sort(pairs)
         turns = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-        uses = np.diff(np.append(turns, len(ordered)))
-        often = ordered[turns[uses >= LEAST_USES]]
-        often = often[((often >> np.uint64(32)) != end_id) & ((often & np.uint64(2**32 - 1)) != end_id)]
+        often = ordered[turns[np.diff(np.append(turns, len(ordered))) >= LEAST_USES]] if len(ordered) else ordered
         if not len(often):
             break
-        at = np.minimum(np.searchsorted(often, pairs), len(often) - 1)
-        match = np.flatnonzero(often[at] == pairs)
+        which = np.minimum(np.searchsorted(often, pairs), len(often) - 1)
+        hit = often[which] == pairs
+        match, which = at[hit], which[hit]
         # of overlapping matches in a row, every second is taken
-        run = np.cumsum(np.append(True, np.diff(match) != 1))
-        begins = np.flatnonzero(np.append(True, np.diff(run) != 0))
-        match = match[(np.arange(len(match)) - begins[run - 1]) % 2 == 0]
-        chosen, symbol = np.unique(at[match], return_inverse=True)
-        known = first + sum(map(len, rules))
-        sequence[match] = known + symbol
+        begins = np.flatnonzero(np.append(True, np.diff(match) != 1))
+        taken = (np.arange(len(match)) - np.repeat(begins, np.diff(np.append(begins, len(match))))) % 2 == 0
+        match, which = match[taken], which[taken]
+        used = np.zeros(len(often), bool)
+        used[which] = True
+        sequence[match] = known + (np.cumsum(used) - 1)[which]
         keep = np.ones(len(sequence), bool)
         keep[match + 1] = False
         sequence = sequence[keep]
-        rules.append(np.stack([often[chosen] >> np.uint64(32), often[chosen] & np.uint64(2**32 - 1)], axis=1).astype(np.uint32))
+        rules.append(np.stack([often[used] >> np.uint64(32), often[used] & np.uint64(2**32 - 1)], axis=1).astype(np.uint32))
+        # pairs of older symbols were rare before and can only have grown rarer
+        new = np.append(sequence >= known, False)
+        at = np.flatnonzero(new[:-1] | new[1:])
+        at = at[at < len(sequence) - 1]
+        known += int(used.sum())
     return sequence, np.concatenate(rules) if rules else np.zeros((0, 2), np.uint32), first
 
 
@@ -74,16 +87,27 @@ def expansion_lengths(rules: np.ndarray, first: int) -> np.ndarray:
 
 def expand(sequence: np.ndarray, rules: np.ndarray, first: int) -> np.ndarray:
     """The ids that a stretch of a sequence stands for."""
-    while len(rules) and (sequence >= first).any():
-        new = sequence >= first
-        width = new + 1
+    new = sequence >= first
+    if not len(rules) or not new.any():
+        return sequence
+    # what each symbol in use stands for, one symbol after the other
+    used = np.zeros(len(rules), bool)
+    used[sequence[new] - first] = True
+    parts = first + np.flatnonzero(used).astype(np.uint32)
+    owner = np.flatnonzero(used)
+    while (inner := parts >= first).any():
+        width = inner + 1
         place = np.cumsum(width) - width
-        out = np.empty(int(width.sum()), np.uint32)
-        out[place[~new]] = sequence[~new]
-        pair = rules[sequence[new] - first]
-        out[place[new]], out[place[new] + 1] = pair[:, 0], pair[:, 1]
-        sequence = out
-    return sequence
+        opened = np.repeat(parts, width)
+        pair = rules[parts[inner] - first]
+        opened[place[inner]], opened[place[inner] + 1] = pair[:, 0], pair[:, 1]
+        parts, owner = opened, np.repeat(owner, width)
+    lengths = np.bincount(owner, minlength=len(rules))
+    starts = np.cumsum(lengths) - lengths
+    # plain ids lie behind these parts, as they stand in the sequence
+    symbol = np.where(new, sequence.astype(np.int64) - first, 0)
+    start = np.where(new, starts[symbol], len(parts) + np.arange(len(sequence)))
+    return np.append(parts, sequence)[ragged_positions(start, np.where(new, lengths[symbol], 1))]
 
 
 def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, id: str = "doc_id", text: str = "text") -> None:
@@ -110,7 +134,8 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, id: st
                     "n_tokens": len(ids)}])
 
     rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    shards = rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(run, SHARD_ROW)
+    ranges = max(rows.rdd.getNumPartitions(), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shards = rows.repartitionByRange(ranges, "id").sortWithinPartitions("id").mapInArrow(run, SHARD_ROW)
     (shards.withColumn("shard", F.monotonically_increasing_id())  # ascending as the ids are
      .write.option("compression", "zstd").parquet(path))
 
@@ -121,25 +146,31 @@ def read_documents(shards: DataFrame) -> DataFrame:
     ``start`` counts the ids of all documents before; ``ids`` are little-endian
     unsigned 32-bit integers.
     """
-    in_order = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = shards.select("shard", "n_tokens")  # one number per shard
-    before = sizes.select("shard", F.coalesce(F.sum("n_tokens").over(in_order), F.lit(0)).alias("before"))
+    # the upper bits of a shard's number tell its writing task: sum per task, then over tasks
+    sizes = shards.select("shard", "n_tokens", F.shiftright("shard", 33).alias("task"))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    tasks = sizes.groupBy("task").agg(F.sum("n_tokens").alias("total")).select(
+        "task", F.coalesce(F.sum("total").over(before.orderBy("task")), F.lit(0)).alias("earlier"))
+    inside = F.coalesce(F.sum("n_tokens").over(before.partitionBy("task").orderBy("shard")), F.lit(0))
+    starts = sizes.select("shard", "task", inside.alias("inside")).join(tasks, "task").select(
+        "shard", (F.col("earlier") + F.col("inside")).alias("before"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 sequence, rules, first = shard_symbols(row)
                 ids = expand(sequence, rules, first)
-                docs, starts = np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["doc_starts"], np.int64)
-                offsets = token_offsets(row, sequence)[starts]
+                docs, places = np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["doc_starts"], np.int64)
+                offsets = token_offsets(row, sequence)[places]
                 data = pa.Array.from_buffers(pa.binary(), len(docs), [
                     None, pa.py_buffer((offsets * 4).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(ids))])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(docs), row["shard"])), pa.array(docs), pa.array(offsets[:-1]), pa.array(np.diff(offsets)), data],
-                    ["shard", "doc_id", "start", "n_tokens", "ids"])
+                    [pa.array(docs), pa.array(row["before"] + offsets[:-1]), pa.array(np.diff(offsets)), data],
+                    ["doc_id", "start", "n_tokens", "ids"])
 
-    decoded = shards.mapInArrow(run, "shard long, doc_id long, start long, n_tokens long, ids binary")
-    return decoded.join(before, "shard").select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids")
+    # joined while compressed: decoded ids never move
+    return shards.join(materialize(starts, "shard-starts"), "shard").mapInArrow(
+        run, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def shard_symbols(row: dict[str, object]) -> tuple[np.ndarray, np.ndarray, int]:
