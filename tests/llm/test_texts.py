@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -99,6 +100,19 @@ def test_trie_counts_equal_word_by_word_counts(spark):
     assert sentencepiece.SentencePieceProcessor(model_file=path).get_piece_size() == 32000
 
 
+def test_long_words_are_counted_like_short_ones():
+    vocabulary = UnigramVocabulary(tokenizer_path("piece_bpe_32k.model"))
+    rnd = random.Random(8)
+    for length in (150, 250):
+        word = "".join(rnd.choice("abcdefghinorst\u00e9\u00fc\u4e2d\U0001f600") for _ in range(length))
+        data = np.frombuffer(word.encode(), np.uint8)
+        assert vocabulary.count_words(data, np.array([0]), np.array([len(data)])).tolist() == [best_split(vocabulary, word)]
+    begun = time.process_time()
+    data = np.frombuffer(bytes(rnd.choice(b"abcdefghijklmnopqrstuvwxyz0123456789") for _ in range(1_000_000)), np.uint8)
+    assert 200_000 < vocabulary.count_words(data, np.array([0]), np.array([len(data)]))[0] < 1_000_000
+    assert time.process_time() - begun < 20
+
+
 def test_grammar_round_trip():
     rng = np.random.default_rng(1)
     for ids in (np.zeros(0, np.uint32), np.full(999, 5, np.uint32), rng.integers(0, 9, 5000).astype(np.uint32)):

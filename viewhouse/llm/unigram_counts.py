@@ -3,11 +3,13 @@
 A word's best split into vocabulary pieces is the usual forward pass: the best
 score of every prefix from those of shorter prefixes.  Words share prefixes, so
 the distinct words of a block become a trie, and each of its nodes is scored
-once.  The pass runs level by level, over all nodes of a depth together.
+once.  The pass runs level by level, over all nodes of a depth together.  Very
+long words share little; each gets a forward pass of its own.
 """
 
 from __future__ import annotations
 
+import math
 from functools import lru_cache
 
 import numpy as np
@@ -17,7 +19,9 @@ from pyspark.sql import DataFrame
 from viewhouse.llm.textblocks import Texts, map_texts
 
 _BASE = np.uint64(0x100000001B3)
-PER_TOKEN = 1 << 12  # scores are whole numbers of this; one less per token breaks ties for fewer tokens
+PER_TOKEN = 1 << 12  # scores are kept in such fractions; one less per token breaks ties for fewer tokens
+LONG_WORD = 256  # bytes from which a word is counted by itself
+STRETCH = 1 << 16  # bytes of a long word whose pieces are looked up together
 UNKNOWN_PENALTY = 10  # below the lowest piece, as the library has it
 
 
@@ -32,9 +36,9 @@ class UnigramVocabulary:
         pieces = {}
         for i in range(model.get_piece_size()):
             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)):
-                pieces[model.id_to_piece(i).replace("▁", " ").encode()] = round(model.get_score(i))
+                pieces[model.id_to_piece(i).replace("▁", " ").encode()] = model.get_score(i)
         self.longest = max(map(len, pieces))
-        self.unknown = min(pieces.values()) - UNKNOWN_PENALTY
+        self.unknown = math.floor(min(pieces.values())) - UNKNOWN_PENALTY
         codes = np.zeros(len(pieces), np.uint64)
         for k, piece in enumerate(pieces):
             code = 0
@@ -43,7 +47,7 @@ class UnigramVocabulary:
             codes[k] = code
         order = np.argsort(codes)
         self.codes = codes[order]
-        self.scores = np.array(list(pieces.values()), np.int64)[order] * PER_TOKEN - 1
+        self.scores = np.rint(np.array(list(pieces.values()))[order] * PER_TOKEN).astype(np.int64) - 1
         self.known = np.zeros(0, np.uint64)  # hashes of words counted before, ascending
         self.known_counts = np.zeros(0, np.int64)
 
@@ -58,7 +62,10 @@ class UnigramVocabulary:
         """
         powers = [np.uint64(pow(int(_BASE), k, 2**64)) for k in range(self.longest + 1)]
         counts = np.zeros(len(starts), np.int64)
-        words, node = np.arange(len(starts)), np.zeros(len(starts), np.int64)
+        for at in np.flatnonzero(lengths > LONG_WORD):
+            counts[at] = self.count_long_word(np.append(np.uint8(32), data[starts[at] : starts[at] + lengths[at]]))
+        words = np.flatnonzero(lengths <= LONG_WORD)
+        node = np.zeros(len(words), np.int64)
         lowest = np.int64(-(2**62))
         space = np.array([33], np.uint64)  # the code of the space before every word
         score, fits = self._scores_of(space)
@@ -100,6 +107,44 @@ class UnigramVocabulary:
             del levels[: -self.longest - 1]
             depth += 1
 
+    def _pieces_from(self, data: np.ndarray, begin: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """What can begin at ``data[begin:end]``: start, length, score and tokens, in order of starts."""
+        places = np.arange(begin, end)
+        lead = data[begin:end]
+        width = 1 + (lead >= 0xC0).astype(np.int64) + (lead >= 0xE0) + (lead >= 0xF0)
+        bare = (lead & 0xC0) != 0x80  # characters that no piece covers by itself
+        code, found = np.zeros(len(places), np.uint64), []
+        for length in range(1, min(self.longest, len(data) - begin) + 1):
+            places = places[: len(data) - length + 1 - begin]
+            code = code[: len(places)] * _BASE + data[places + length - 1] + np.uint64(1)
+            score, fits = self._scores_of(code)
+            bare[: len(places)] &= ~(fits & (width[: len(places)] == length))
+            found.append((places[fits], np.full(int(fits.sum()), length), score[fits], np.ones(int(fits.sum()), np.int64)))
+        width = width[bare]
+        found.append((begin + np.flatnonzero(bare), width, self.unknown * PER_TOKEN - width, width))
+        start, length, score, tokens = map(np.concatenate, zip(*found))
+        order = np.argsort(start, kind="stable")
+        return start[order], length[order], score[order], tokens[order]
+
+    def count_long_word(self, data: np.ndarray) -> int:
+        """Tokens in the best split of one word, given with the space before it."""
+        size = max(self.longest, 4) + 1
+        best: list[tuple[int, int] | None] = [None] * size  # score and tokens up to the next places, in a ring
+        best[0], now = (0, 0), 0
+        for begin in range(0, len(data), STRETCH):
+            pieces = self._pieces_from(data, begin, min(begin + STRETCH, len(data)))
+            for start, length, score, tokens in zip(*(column.tolist() for column in pieces)):
+                while now < start:
+                    best[now % size] = None
+                    now += 1
+                before = best[start % size]
+                if before is None:
+                    continue
+                to = (start + length) % size
+                if best[to] is None or before[0] + score >= best[to][0]:
+                    best[to] = (before[0] + score, before[1] + tokens)
+        return best[len(data) % size][1]
+
     def counts(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Words and tokens of each text."""
         words = texts.words()
