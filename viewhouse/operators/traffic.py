@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewhouse.functions.calendar import to_date_value
+from viewhouse.operators.intervals import successes
 from viewhouse.operators.ranking import competition_rank
 
 
@@ -177,3 +178,26 @@ def view_spikes(page_views: DataFrame, wiki_pages: DataFrame, wiki_projects: Dat
     names = wiki_pages.join(wiki_projects, "project_id", "left").select("page_id", "project_name", "page_name")
     return spikes.join(names, "page_id", "left").select(
         "page_id", "view_date", "project_name", "page_name", "views", "baseline", (F.col("views") / F.col("baseline")).alias("ratio"))
+
+
+def complete_series(page_views: DataFrame, load_log: DataFrame, wiki_pages: DataFrame, wiki_projects: DataFrame) -> DataFrame:
+    """A row for every known page and loaded day, with 0 where a channel had no views.
+
+    The API lists no item for a day without views, so a missing count on a loaded
+    day means none.  A day is loaded if a successful load covers it or facts exist;
+    days never loaded have no row.  ``filled_channels`` counts the zeros put in.
+    """
+    names = wiki_pages.join(wiki_projects, "project_id").select("project_name", "page_name", "page_id")
+    windows = successes(load_log, "load").where("window_start < window_end").select(
+        "project_name", "page_name", "window_start", "window_end").distinct()
+    covered = windows.join(names, ["project_name", "page_name"]).select(
+        "page_id", F.explode(F.sequence("window_start", F.date_sub("window_end", 1))).alias("view_date"))
+    facts = page_views.where("view_date IS NOT NULL").join(wiki_pages.select("page_id"), "page_id", "left_semi")
+    channels = ["desktop_views", "mobile_web_views", "mobile_app_views"]
+    days = facts.select("page_id", "view_date", *channels).unionByName(covered, allowMissingColumns=True)
+    best = days.groupBy("page_id", "view_date").agg(*[F.max(c).alias(c) for c in channels])
+    filled = [F.coalesce(c, F.lit(0)) for c in channels]
+    return best.select(
+        "page_id", "view_date", *[value.alias(c) for value, c in zip(filled, channels)],
+        sum((value.cast("long") for value in filled[1:]), filled[0].cast("long")).alias("all_access_views"),
+        sum((F.col(c).isNull().cast("int") for c in channels[1:]), F.col(channels[0]).isNull().cast("int")).alias("filled_channels"))

@@ -82,6 +82,12 @@ def view_spikes(spark: SparkSession, root: str, warehouse: Warehouse | None = No
     return traffic.view_spikes(*tables_of(spark, root, warehouse, "page_views", "wiki_pages", "wiki_projects"))
 
 
+def complete_page_series(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Every page's daily views without gaps: zeros on loaded days, no rows for days never loaded."""
+    prepare(spark)
+    return traffic.complete_series(*tables_of(spark, root, warehouse, "page_views", "load_log", "wiki_pages", "wiki_projects"))
+
+
 def subperiod_totals(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every page's weekly totals within quarters."""
     prepare(spark)
@@ -421,3 +427,21 @@ SELECT u.page_id, view_date, project_name, page_name, views, baseline, views / b
 FROM usual u LEFT JOIN wiki_pages p ON u.page_id = p.page_id LEFT JOIN wiki_projects j ON p.project_id = j.project_id
 WHERE baseline > 0 AND views >= 5 * baseline
 """
+
+# Daily series without gaps: days of successful loads or with facts, missing counts as 0.
+COMPLETE_PAGE_SERIES_SQL = """
+WITH days AS (
+    SELECT page_id, unnest(range(window_start::TIMESTAMP, window_end::TIMESTAMP, INTERVAL 1 DAY))::DATE AS view_date,
+           NULL::INT AS d, NULL::INT AS w, NULL::INT AS a
+    FROM load_log JOIN wiki_projects USING (project_name) JOIN wiki_pages USING (project_id, page_name)
+    WHERE stage = 'load' AND state = 'success'
+    UNION ALL
+    SELECT page_id, view_date, desktop_views, mobile_web_views, mobile_app_views FROM page_views
+    WHERE view_date IS NOT NULL AND page_id IN (SELECT page_id FROM wiki_pages)
+), best AS (SELECT page_id, view_date, max(d) AS d, max(w) AS w, max(a) AS a FROM days GROUP BY ALL)
+SELECT page_id, view_date, coalesce(d, 0) AS desktop_views, coalesce(w, 0) AS mobile_web_views,
+       coalesce(a, 0) AS mobile_app_views,
+       coalesce(d, 0)::BIGINT + coalesce(w, 0) + coalesce(a, 0) AS all_access_views,
+       (d IS NULL)::INT + (w IS NULL)::INT + (a IS NULL)::INT AS filled_channels
+FROM best
+"""
