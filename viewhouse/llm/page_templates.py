@@ -1,10 +1,9 @@
 """Main text of web pages by deducing the template of their site.
 
-Pages of a host come from one template.  Its tokens - element openings in their
-place, and texts at a place - are grouped by their vector of occurrences over
-sampled pages of the host.  Classes that occur equally often in every page are
-valid; a text's class counts only inside elements of valid classes, so the
-template nests.  What lies between its tokens are the slots.
+Pages of a host come from one template.  Its tokens are the element openings in
+their place, and the texts at a place, that occur equally often in every page of
+the host; a text counts only inside elements that do so too, so the template
+nests.  What lies between its tokens are the slots.
 
 The article is the element marked as such, on pages with marks, and else the
 stretch from the first slot to the last.  Elements with the tag or the name of
@@ -15,22 +14,21 @@ furniture, the template decides: fixed text goes, slots stay.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewhouse.session import materialize
 
-SAMPLED_PAGES = 64  # different pages of a host from which its template is deduced, picked by hash
 LEAST_PAGES = 3  # fewer differing pages say too little about what is fixed
+TOKENS_AT_ONCE = 200_000  # tokens that a task holds before it hands them on
 
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
@@ -155,24 +153,34 @@ def read_page(html: str | None) -> Page:
     return reader.page
 
 
+class Common:
+    """The tokens that some pages of a site have equally often, and prints of its different pages, as many as matter."""
+
+    def __init__(self) -> None:
+        self.tokens: dict[tuple[int, int | None], int] | None = None
+        self.prints: set[int] = set()
+
+    def add(self, page: Page) -> None:
+        if not page.blocks:
+            return
+        times = Counter(page.tokens())
+        self.tokens = times if self.tokens is None else {t: n for t, n in self.tokens.items() if times[t] == n}
+        if len(self.prints) < LEAST_PAGES:
+            self.prints.add(_token("\0".join(text for text, _ in page.blocks), 0))
+
+
 def deduce_template(pages: Iterable[Page]) -> frozenset[int]:
-    """The tokens that all pages have equally often: valid classes of occurrence vectors, nested.
+    """The tokens that all pages have equally often, nested.
 
-    Copies of a page count once.  Fewer than ``LEAST_PAGES`` different pages have no template.
+    Fewer than ``LEAST_PAGES`` different pages have no template.
     """
-    different = list({tuple(text for text, _ in page.blocks): page for page in pages if page.blocks}.values())
-    if len(different) < LEAST_PAGES:
+    common = Common()
+    for page in pages:
+        common.add(page)
+    if len(common.prints) < LEAST_PAGES:
         return frozenset()
-    vectors: dict[tuple[int, int | None], list[int]] = defaultdict(lambda: [0] * len(different))
-    for k, page in enumerate(different):
-        for token in page.tokens():
-            vectors[token][k] += 1
-    classes: dict[tuple[int, ...], list[tuple[int, int | None]]] = defaultdict(list)
-    for token, vector in vectors.items():
-        classes[tuple(vector)].append(token)
-    valid = [token for vector, tokens in classes.items() if min(vector) == max(vector) for token in tokens]
-    places = {token for token, around in valid if around is None}
-    return frozenset(token for token, around in valid if around is None or around in places)
+    places = {token for token, around in common.tokens if around is None}
+    return frozenset(token for token, around in common.tokens if around is None or around in places)
 
 
 def article_place(page: Page, template: frozenset[int]) -> int | None:
@@ -231,17 +239,48 @@ def main_text(page: Page, template: frozenset[int]) -> str:
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """``host, template`` of ``host, print, html``: deduced from up to ``SAMPLED_PAGES`` different pages of each host."""
-    by_print = Window.partitionBy("host").orderBy("print")
-    sampled = pages.select("host", "print").distinct().withColumn("nth", F.row_number().over(by_print)).where(
-        F.col("nth") <= SAMPLED_PAGES).drop("nth")
-    samples = pages.join(sampled, ["host", "print"]).groupBy("host", "print").agg(F.max("html").alias("html"))
+    """``host, template`` of ``host, html``: what ``deduce_template`` finds in all pages of each host.
+
+    Every task keeps what its pages of a host have in common, so little is left to
+    compare between tasks, however many pages a host has.
+    """
 
-    def deduce(rows: pd.DataFrame) -> pd.DataFrame:
-        template = deduce_template(map(read_page, rows["html"]))
-        return pd.DataFrame({"host": rows["host"].iloc[:1], "template": [sorted(template)]})
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, Common] = {}
 
-    return samples.groupBy("host").applyInPandas(deduce, "host string, template array<long>")
+        def flush() -> pa.RecordBatch:
+            found = [(host, common) for host, common in held.items() if common.prints]
+            held.clear()
+            tokens = [[{"token": t, "around": around, "times": n} for (t, around), n in c.tokens.items()] for _, c in found]
+            kind = pa.list_(pa.struct([("token", pa.int64()), ("around", pa.int64()), ("times", pa.int64())]))
+            return pa.RecordBatch.from_arrays(
+                [pa.array([host for host, _ in found], pa.string()), pa.array([list(c.prints) for _, c in found], pa.list_(pa.int64())),
+                 pa.array(tokens, kind)], ["host", "prints", "tokens"])
+
+        size = 0
+        for batch in batches:
+            for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
+                common = held.setdefault(host, Common())
+                size -= len(common.tokens or ())
+                common.add(read_page(html.as_py()))
+                size += len(common.tokens or ())
+                if size > TOKENS_AT_ONCE:
+                    yield flush()
+                    size = 0
+        yield flush()
+
+    parts = pages.select("host", "html").mapInArrow(
+        compare, "host string, prints array<long>, tokens array<struct<token: long, around: long, times: long>>")
+    parts = materialize(parts, "common")
+    different = parts.select("host", F.explode("prints").alias("print")).groupBy("host").agg(F.count_distinct("print").alias("pages"))
+    sites = parts.groupBy("host").agg(F.count("*").alias("parts")).join(different.where(F.col("pages") >= LEAST_PAGES), "host")
+    tokens = parts.select("host", F.inline("tokens")).groupBy("host", "token", "around").agg(
+        F.count("*").alias("parts"), F.min("times").alias("least"), F.max("times").alias("most"))
+    fixed = tokens.where("least = most").join(sites, ["host", "parts"]).groupBy("host").agg(
+        F.collect_list(F.struct("token", "around")).alias("fixed"),
+        F.collect_list(F.when(F.col("around").isNull(), F.col("token"))).alias("places"))
+    nested = F.filter("fixed", lambda x: x["around"].isNull() | F.array_contains("places", x["around"]))
+    return fixed.select("host", F.transform(nested, lambda x: x["token"]).alias("template"))
 
 
 def extract_main_text(pages: DataFrame, id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -255,8 +294,7 @@ def extract_main_text(pages: DataFrame, id: str = "page_id", url: str = "url", h
     named = pages.select(F.col(id).alias("id"), F.col(url).cast("string").alias("url"), F.col(html).cast("string").alias("html"))
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     named = named.withColumn("host", host)
-    filled = named.where("html != ''").select("host", F.xxhash64("html").alias("print"), "html")
-    templates = materialize(host_templates(filled), "templates")  # written, its size is known to the join
+    templates = materialize(host_templates(named.where("html != ''")), "templates")  # written, its size is known to the join
     dealt = named.join(templates, "host", "left").select("id", "url", "html", "host", "template")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
