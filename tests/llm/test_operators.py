@@ -208,9 +208,9 @@ def test_sites_of_all_sizes_are_read_alike(spark, n):
 
 def test_a_line_that_few_pages_of_a_large_site_vary_is_no_template(spark):
     # Pages made up for the test: two of 300 have other weather
-    pages = [(i, f"http://a.example/{i}", f"<body><div>{'Storm' if i in (7, 8) else 'Fair'}</div><p>Body {i}</body>") for i in range(300)]
+    pages = [(i, f"http://a.example/{i}", f"<body><div>{'Storm' if i in (10, 11) else 'Fair'}</div><p>Body {i}</body>") for i in range(300)]
     found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
-    assert found == {i: f"{'Storm' if i in (7, 8) else 'Fair'} Body {i}" for i in range(300)}
+    assert found == {i: f"{'Storm' if i in (10, 11) else 'Fair'} Body {i}" for i in range(300)}
 
 
 def test_deeply_nested_pages_take_little_time():
