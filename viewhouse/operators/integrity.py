@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewhouse.operators.joins import dealt
 from viewhouse.operators.keys import dense_positions
 
 FACT_COLUMNS = ["view_date", "page_id", "desktop_views", "mobile_web_views",
@@ -72,7 +73,7 @@ def purge_orphans(page_views: DataFrame, wiki_pages: DataFrame) -> DataFrame:
 
 def distinct_facts(page_views: DataFrame) -> DataFrame:
     """Each distinct fact row once; NULLs compare equal."""
-    return page_views.select(*FACT_COLUMNS).distinct()
+    return dealt(page_views.select(*FACT_COLUMNS), *FACT_COLUMNS).distinct()
 
 
 def fact_key_conflicts(page_views: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def fact_key_conflicts(page_views: DataFrame) -> DataFrame:
     Identical rows collapse first, then keys are counted, so a key repeated a
     million times costs one partial aggregate per task.
     """
-    copies = page_views.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    copies = dealt(page_views.select(*FACT_COLUMNS), *FACT_COLUMNS).groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     per_key = copies.groupBy("page_id", "view_date").agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
         F.min("all_access_views").alias("min_total"), F.max("all_access_views").alias("max_total"))

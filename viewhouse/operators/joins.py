@@ -1,4 +1,4 @@
-"""Join helpers: broadcasting only sides whose size is bounded in advance."""
+"""Helpers for sizes: broadcasts bounded in advance, and tasks that stay small however large a table is."""
 
 from __future__ import annotations
 
@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 # Upper bound used when no session threshold applies.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# Rows of a table that a task holds at once where nearly every row is a group of its own.
+ROWS_PER_TASK = 500_000
+
+
+def dealt(table: DataFrame, *keys: str) -> DataFrame:
+    """Deal a stored table's rows by ``keys`` over as many tasks as its size asks for.
+
+    A file of few bytes can hold very many rows, so a task that groups what it
+    scans, by keys that hardly repeat, needs memory without a useful bound.
+    """
+    return table.repartition(1 + table.count() // ROWS_PER_TASK, *keys)
+
 
 def broadcast_limit(df: DataFrame) -> int:
     """The session's broadcast threshold in bytes (0 when broadcasting is off)."""

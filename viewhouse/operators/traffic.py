@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from viewhouse.functions.calendar import to_date_value
 from viewhouse.operators.intervals import successes
+from viewhouse.operators.joins import dealt
 from viewhouse.operators.ranking import competition_rank
 
 
@@ -44,12 +45,19 @@ def monthly_channel_totals(page_views: DataFrame, wiki_pages: DataFrame,
 
 def project_daily_views(page_views: DataFrame, wiki_pages: DataFrame,
                         wiki_projects: DataFrame) -> DataFrame:
-    """Total views per project and day across its pages."""
-    facts = facts_with_names(page_views, wiki_pages, wiki_projects)
-    return facts.groupBy("project_name", "view_date").agg(
-        F.sum("all_access_views").alias("all_access"),
-        F.count_distinct("page_id").alias("pages"),
-        _nulls("all_access_views").alias("null_total_rows"))
+    """Total views per project and day across its pages.
+
+    Rows meet by page and day first, in tasks of bounded size, so that counting
+    the pages of a day needs no set of them.
+    """
+    views = dealt(page_views.select("page_id", "view_date", "all_access_views"), "page_id", "view_date")
+    facts = facts_with_names(views, wiki_pages, wiki_projects)
+    by_page = facts.groupBy("project_name", "view_date", "page_id").agg(
+        F.sum("all_access_views").alias("views"), _nulls("all_access_views").alias("nulls"))
+    return by_page.groupBy("project_name", "view_date").agg(
+        F.sum("views").alias("all_access"),
+        F.count("page_id").alias("pages"),
+        F.sum("nulls").alias("null_total_rows"))
 
 
 def rank_pages_by_month(page_views: DataFrame, wiki_pages: DataFrame,
