@@ -18,7 +18,7 @@ from viewhouse.operators.keys import assign_ids, next_id
 from viewhouse.schemas import API_RESPONSES
 from viewhouse.session import materialize
 from viewhouse.sources.warehouse import Warehouse
-from viewhouse.streaming.ingest import merge_latest
+from viewhouse.streaming.ingest import keep_latest, merge_latest
 from viewhouse.streaming.runner import file_stream, run_batches
 
 COUNTS = ["desktop_views", "mobile_web_views", "mobile_app_views", "all_access_views"]
@@ -81,7 +81,7 @@ def load_attempts(wh: Warehouse, attempts: DataFrame) -> None:
     _replace_facts(wh, old, new, touched)
     _record(wh, verdicts)
     wh.replace_rows("document_rows", new, fetches.REQUEST, deleted=touched)
-    wh.replace_rows("latest_fetches", latest, [*fetches.REQUEST, "access"])
+    keep_latest(wh, latest)
 
 
 def stream_facts(spark: SparkSession, fetch_folder: str, warehouse: Warehouse, checkpoint: str,
