@@ -33,7 +33,7 @@ FEATURE_BITS = 48
 SKETCH_WORDS = 4  # 64-bit words of a parity sketch
 NEIGHBOURS = 24  # sharers of a signature that a set looks at in the linear rounds
 PARTNERS = 3  # closest of them that a set is checked against in a linear round
-WORDS_AT_ONCE = 4_000_000  # sketch words compared at once
+WORDS_AT_ONCE = 1_000_000  # sketch words compared at once
 SHARERS_TOGETHER = 4096  # sets of one signature that a task compares with as many others
 
 
@@ -168,6 +168,12 @@ def _wide(data: bytes) -> np.ndarray:
     return out.view(np.uint64).ravel()
 
 
+def _by_place(ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The bytes of each stretch of ids, all lowest ones first: ids of neighbours compress well so."""
+    data = np.ascontiguousarray(ids).view(np.uint8).reshape(-1, 8)
+    return np.concatenate([data[a:b].T.ravel() for a, b in zip(ends[:-1], ends[1:])])
+
+
 def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Byte strings that lie one after another in ``data``."""
     return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
@@ -194,7 +200,7 @@ def _shared_signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
             ends = np.append(0, np.cumsum(counts[some]))
             held.clear()
             return pa.RecordBatch.from_arrays(
-                [pa.array(some), _binary(_narrow(packed[:, 0]), 6 * ends), _binary(np.ascontiguousarray(packed[:, 1]), 8 * ends)],
+                [pa.array(some), _binary(_narrow(packed[:, 0]), 6 * ends), _binary(_by_place(packed[:, 1], ends), 8 * ends)],
                 ["shard", "signatures", "ids"])
 
         for batch in batches:
@@ -218,7 +224,7 @@ def _shared_signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
         found, ids = [], []
         for batch in batches:
             found += [_wide(x) for x in batch.column(1).to_pylist()]
-            ids += [np.frombuffer(x, np.int64) for x in batch.column(2).to_pylist()]
+            ids += [np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel() for x in batch.column(2).to_pylist()]
         if not found:
             return
         signature, id_of = np.concatenate(found), np.concatenate(ids)
