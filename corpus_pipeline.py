@@ -59,7 +59,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Encode the documents and place their pieces in sequences of 2048 tokens."""
     pieces = token_pieces(docs, ["doc_id"], tokenizer_path("byte_bpe_50k.json"), 1, 2048)
-    return pack(pieces, 2048)
+    return pack(pieces, 2048, at="at")
 
 
 STAGES = [

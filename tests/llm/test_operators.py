@@ -7,14 +7,16 @@ import time
 import numpy as np
 import pytest
 
-from viewhouse.llm import similar_sets
+from viewhouse.llm import packing, similar_sets
 from viewhouse.llm.language_profiles import identify, learn_profiles
-from viewhouse.llm.packing import pack, packing_patterns
+from viewhouse.llm.packing import pack, packing_patterns, token_pieces
 from viewhouse.llm.page_templates import deduce_template, extract_main_text, main_text, read_page
 from viewhouse.llm.similar_sets import similar_groups
 from viewhouse.llm.source_balance import mixture
+from viewhouse.llm.tokens import tokenizer_path
 from viewhouse.llm.vector_links import vector_groups
 from viewhouse.llm.weak_quality import classify
+from viewhouse.session import materialize
 
 
 def smallest_reachable(ids, links):
@@ -104,6 +106,23 @@ def test_packing_places_every_piece_once(spark):
     assert packing_patterns({}, 64) == []
 
 
+def test_texts_are_cut_and_numbered_in_one_python_step(spark, monkeypatch):
+    rnd = random.Random(4)
+    docs = spark.createDataFrame([(i, "some words " * rnd.choice([0, 1, 1, 3, 40])) for i in range(300)], "doc_id long, text string")
+    written = []
+    monkeypatch.setattr(packing, "materialize", lambda df, label: written.append(df) or materialize(df, label))
+    pieces = token_pieces(docs.repartition(5), ["doc_id"], tokenizer_path("byte_bpe_50k.json"), 1, 64)
+    packed = pack(pieces, 64, at="at")
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "ArrowEvalPython" not in plan
+    rows, ends = sorted(packed.collect(), key=lambda r: (r.sequence_id, r.offset)), {}
+    for row in rows:
+        assert row.offset == ends.get(row.sequence_id, 0)
+        ends[row.sequence_id] = row.offset + row.length
+    assert max(ends.values()) <= 64 and len({r.doc_id for r in rows}) == 300 and "at" not in packed.columns
+    assert sum(r.length for r in rows) == sum({r.doc_id: r.doc_tokens for r in rows}.values())
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rnd = random.Random(1)
     rows = [(i, "w " * rnd.choice([0, 1, 5, 40, 200]), rnd.choice(["a", "b", "c", "c", "c", None])) for i in range(1500)]

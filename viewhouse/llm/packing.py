@@ -5,6 +5,9 @@ open pack that still holds it.  Only counts per length matter, so a pattern of
 lengths stands for all its packs, and the plan is as small as the histogram
 however many documents there are.  Documents then find their place in a pattern
 by their rank among the documents of the same length.
+
+Texts are cut and their pieces counted in one Python step: an executor keeps as many
+Python workers, each with its memory, as steps that follow each other in a task.
 """
 
 from __future__ import annotations
@@ -23,6 +26,25 @@ from viewhouse.llm.textblocks import ROW, Texts, map_texts
 from viewhouse.llm.tokens import encoder, with_end_ids
 from viewhouse.session import materialize
 
+PLACE = "struct<shard: int, place: long>"
+
+
+class LengthCounts:
+    """Numbers the rows of a task among those of the same length."""
+
+    def __init__(self, capacity: int):
+        self.seen = np.zeros(capacity + 1, np.int64)
+
+    def places(self, lengths: np.ndarray) -> np.ndarray:
+        """How many rows of its length came before each of these."""
+        order = np.argsort(lengths, kind="stable")
+        counts = np.bincount(lengths, minlength=len(self.seen))
+        place = np.empty(len(lengths), np.int64)
+        place[order] = np.arange(len(lengths)) - np.repeat(np.cumsum(counts) - counts, counts)
+        place += self.seen[lengths]
+        self.seen += counts
+        return place
+
 
 def token_pieces(docs: DataFrame, keep: list[str], tokenizer: str, end_id: int, capacity: int,
                  text: str = "text") -> DataFrame:
@@ -30,10 +52,14 @@ def token_pieces(docs: DataFrame, keep: list[str], tokenizer: str, end_id: int,
 
     Every text ends with ``end_id``; a null or empty text is that id alone.
     Returns the ``keep`` columns, ``start`` (the text's ids before the piece),
-    ``length``, ``doc_tokens`` and ``ids``, little-endian unsigned 32-bit integers.
+    ``length``, ``doc_tokens``, ``ids``, little-endian unsigned 32-bit integers, and
+    ``at``, which tells ``pack`` the piece's task and its place there among those of its length.
     """
+    counted: dict[int, LengthCounts] = {}  # by task attempt
 
     def cut(texts: Texts) -> dict[str, object]:
+        task = TaskContext.get()
+        counts = counted.setdefault(task.taskAttemptId(), LengthCounts(capacity))
         ids, offsets = with_end_ids(*encoder(tokenizer).encode(texts), end_id)
         sizes = np.diff(offsets)
         pieces = -(-sizes // capacity)
@@ -42,9 +68,11 @@ def token_pieces(docs: DataFrame, keep: list[str], tokenizer: str, end_id: int,
         length = np.minimum(sizes[rows] - start, capacity)
         bounds = np.append((offsets[rows] + start) * 4, len(ids) * 4).astype(np.int32)
         data = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
-        return {ROW: rows, "start": start, "length": length, "doc_tokens": sizes[rows], "ids": data}
+        at = pa.StructArray.from_arrays(
+            [pa.array(np.full(len(rows), task.partitionId(), np.int32)), pa.array(counts.places(length))], ["shard", "place"])
+        return {ROW: rows, "start": start, "length": length, "doc_tokens": sizes[rows], "ids": data, "at": at}
 
-    return map_texts(docs, text, keep, "start long, length long, doc_tokens long, ids binary", cut)
+    return map_texts(docs, text, keep, f"start long, length long, doc_tokens long, ids binary, at {PLACE}", cut)
 
 
 def packing_patterns(histogram: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
@@ -73,29 +101,23 @@ def packing_patterns(histogram: dict[int, int], capacity: int) -> list[tuple[int
     return [pack for packs in open_packs.values() for pack in packs]
 
 
-def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, length: str = "length", at: str | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset``: the place of every row in windows of ``capacity``.
 
     ``length`` is between 1 and ``capacity``.  The pieces of a sequence follow
-    each other without gaps from offset 0.
+    each other without gaps from offset 0.  ``at`` names the column of that name from
+    ``token_pieces``, if ``pieces`` are all of its rows; it is not returned.
     """
-    @F.pandas_udf("struct<shard: int, place: long>")
+    @F.pandas_udf(PLACE)
     def places(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        """The row's task, and how many rows of its length the task has seen before it."""
-        seen = np.zeros(capacity + 1, np.int64)
-        shard = TaskContext.get().partitionId()
+        counts, shard = LengthCounts(capacity), TaskContext.get().partitionId()
         for batch in batches:
-            lengths = batch.to_numpy()
-            order = np.argsort(lengths, kind="stable")
-            counts = np.bincount(lengths, minlength=capacity + 1)
-            place = np.empty(len(lengths), np.int64)
-            place[order] = np.arange(len(lengths)) - np.repeat(np.cumsum(counts) - counts, counts)
-            yield pd.DataFrame({"shard": np.full(len(lengths), shard, np.int32), "place": place + seen[lengths]})
-            seen += counts
-
-    names = pieces.columns
-    held = pieces.select(F.struct(*[pieces[c] for c in names]).alias("row"), pieces[length].alias("length"))
-    held = materialize(held.withColumn("at", places("length")).select("row", "length", "at.*"), "pieces")
+            yield pd.DataFrame({"shard": np.full(len(batch), shard, np.int32), "place": counts.places(batch.to_numpy())})
+
+    names = [name for name in pieces.columns if name != at]
+    held = pieces.select(F.struct(*[pieces[c] for c in names]).alias("row"), pieces[length].alias("length"),
+                         (places(pieces[length]) if at is None else pieces[at]).alias("at"))
+    held = materialize(held.select("row", "length", "at.*"), "pieces")
     counts = held.groupBy("length", "shard").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     counts = materialize(counts.withColumn("base", F.coalesce(F.sum("n").over(before), F.lit(0))), "counts")

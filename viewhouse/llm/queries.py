@@ -31,7 +31,7 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens: one row per piece, with its place."""
     docs = _table(spark, root, "documents")
     pieces = token_pieces(docs, ["doc_id"], tokenizer_path("byte_bpe_50k.json"), 1, 2048)
-    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), 2048)
+    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "at"), 2048, at="at")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

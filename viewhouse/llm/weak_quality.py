@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from viewhouse.llm.rule_ledger import MEASURES, same_as_before
 from viewhouse.llm.rule_ledger import measure as measure_rules
-from viewhouse.llm.textblocks import Texts, Words, map_texts, mixed, text_blocks
+from viewhouse.llm.textblocks import MEASURED_BYTES, Texts, Words, map_texts, mixed, text_blocks
 
 FEATURES = 1 << 14
 TRAINING_ROWS = 16_000  # most documents the scorer is fitted on, drawn by a hash of their text
@@ -130,7 +130,7 @@ def train_scorer(labelled: DataFrame) -> np.ndarray:
         rows, features, values, targets, n = [], [], [], [], 0
         for batch in batches:
             target = batch.column(1).to_numpy()
-            for first, end, texts in text_blocks(batch.column(0)):
+            for first, end, texts in text_blocks(batch.column(0), MEASURED_BYTES):
                 words, found = _features(texts)
                 row = np.tile(words.rows(), len(found))
                 keys, times = np.unique(row * FEATURES + np.concatenate(found), return_counts=True)
